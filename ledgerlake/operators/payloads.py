@@ -30,9 +30,23 @@ from ledgerlake.schemas import SALE_FIELDS
 BATCH_KEY = ["feed_id", "requested_for"]
 
 
+def spread_for_parsing(payloads: DataFrame) -> DataFrame:
+    """Spread responses over the cluster before their bodies are parsed.
+
+    Parsing a body of up to a megabyte is the heaviest per-row work in these jobs.  A table
+    read as fewer splits than the cluster has cores (a small table in one row group) is
+    hash-partitioned by ``payload_id`` so every core parses; a large table already arrives in
+    many splits and is left alone, so no shuffle of raw bodies is added at scale.
+    """
+    cores = payloads.sparkSession.sparkContext.defaultParallelism
+    if payloads.rdd.getNumPartitions() < cores:
+        return payloads.repartition(cores, "payload_id")
+    return payloads
+
+
 def with_elements(payloads: DataFrame, name: str = "elements") -> DataFrame:
     """Append the parsed body: an array of field maps, null unless a JSON array of objects."""
-    return payloads.withColumn(name, parse_elements("body"))
+    return spread_for_parsing(payloads).withColumn(name, parse_elements("body"))
 
 
 def failure_reason(status="http_status", body="body", elements="elements") -> F.Column:
