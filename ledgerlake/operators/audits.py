@@ -100,27 +100,34 @@ def _row_hashes(fields: list) -> tuple:
     return h1, h2
 
 
-def file_fingerprints(records: DataFrame, fields: list = SALE_FIELDS) -> DataFrame:
+def row_counts(records: DataFrame, fields: list = SALE_FIELDS) -> DataFrame:
+    """How often each distinct row occurs in each file: ``file_name``, the fields and ``n``."""
+    return records.groupBy("file_name", *fields).agg(F.count(F.lit(1)).alias("n"))
+
+
+def file_fingerprints(counts: DataFrame, fields: list = SALE_FIELDS) -> DataFrame:
     """Per file: row count and an order-free 128-bit fingerprint of its multiset of rows.
 
-    The fingerprint sums two 64-bit row hashes as decimals (no overflow), so it is a plain
-    partial aggregation: equal multisets always get equal fingerprints, whatever the order.
+    Built from ``row_counts``: the fingerprint sums each distinct row's two 64-bit hashes
+    times its count, as decimals (no overflow), so equal multisets always get equal
+    fingerprints whatever the order of their rows.
     """
     h1, h2 = _row_hashes(fields)
-    return records.groupBy("file_name").agg(
-        F.count(F.lit(1)).alias("n_rows"),
-        F.sum(h1.cast("decimal(20,0)")).alias("fp1"),
-        F.sum(h2.cast("decimal(20,0)")).alias("fp2"),
+    n = F.col("n").cast("decimal(20,0)")
+    return counts.groupBy("file_name").agg(
+        F.sum("n").cast("bigint").alias("n_rows"),
+        F.sum(h1.cast("decimal(20,0)") * n).alias("fp1"),
+        F.sum(h2.cast("decimal(20,0)") * n).alias("fp2"),
     )
 
 
-def _exact_same_content(records: DataFrame, pairs: DataFrame, fields: list) -> DataFrame:
+def _exact_same_content(counts: DataFrame, pairs: DataFrame, fields: list) -> DataFrame:
     """Of candidate (file_name, original_file_name) pairs, those whose row multisets are equal.
 
-    Rows are counted per (file, row); each candidate's counts are matched with its
-    original's on the null-safe row key.  Pairs with any unmatched (row, count) fail.
+    Each candidate's per-row counts are matched with its original's on the null-safe row
+    key; a pair with any unmatched (row, count) fails.  Row totals are equal already (they
+    are part of the fingerprint group), so matching every row of the candidate suffices.
     """
-    counts = records.groupBy("file_name", *fields).agg(F.count(F.lit(1)).alias("n"))
     left = counts.join(pairs.select("file_name", "original_file_name"), "file_name")
     right = counts.withColumnRenamed("file_name", "original_file_name").withColumnRenamed("n", "n_orig")
     cond = [left["original_file_name"] == right["original_file_name"]] + [left[f].eqNullSafe(right[f]) for f in fields]
@@ -137,7 +144,8 @@ def redelivered_files(records: DataFrame, files: DataFrame, fields: list = SALE_
     are grouped by fingerprint, so no pairs are formed within a group; each candidate is
     then verified row for row against its original only.
     """
-    fps = file_fingerprints(records, fields)
+    counts = row_counts(records, fields)
+    fps = file_fingerprints(counts, fields)
     listed = files.select("file_name", "feed_id", "batch_date", "arrived_at").join(fps, "file_name", "left")
     listed = listed.withColumn("n_rows", F.coalesce("n_rows", F.lit(0)))
     group = ["feed_id", "batch_date", "n_rows", "fp1", "fp2"]
@@ -146,6 +154,6 @@ def redelivered_files(records: DataFrame, files: DataFrame, fields: list = SALE_
     copies = ranked.where(F.col("orig.file_name") != F.col("file_name")).select(
         "file_name", F.col("orig.file_name").alias("original_file_name"), "n_rows"
     )
-    same = _exact_same_content(records, copies, fields)
+    same = _exact_same_content(counts, copies, fields)
     verified = copies.join(same, "file_name", "left").where(F.coalesce("same", F.col("n_rows") == 0))
     return verified.select("file_name", "original_file_name", F.col("n_rows").cast("bigint").alias("n_rows"))
