@@ -4,6 +4,8 @@ import datetime as dt
 import json
 import os
 
+from pyspark.sql import functions as F
+
 from ledgerlake.operators.transforms import clean_sales
 from ledgerlake.sources.json_files import read_json
 from ledgerlake.streaming import inbox, payloads
@@ -104,3 +106,33 @@ def test_payload_stream_diverts_bad_bodies(spark, scratch):
     assert [(r.payload_id, r.status) for r in sales] == [(1, "Shipped")]
     dead = {r.payload_id: r.reason for r in payloads.read_dead_letter(spark, out).collect()}
     assert dead == {2: "malformed", 3: "http_500"}
+
+
+def test_conflict_alert_stream_equals_the_batch_result(spark, scratch):
+    from ledgerlake.operators.sessions import conflict_alerts
+    from ledgerlake.streaming import alerts
+
+    def v(category, price, product=5):
+        return {"seller_id": 1, "product_id": product, "category": category, "quantity": 1, "price": price,
+                "status": "Cancelled", "date": "2025-07-01", "time": "10:00:00"}
+
+    files = [
+        ("inbox/a.jsonl", [v("Pets", 1.0), v("Pets", 1.0), v("Books", 2.0, product=6)]),
+        ("inbox/b.jsonl", [v("Pets", 1.0), v(None, 2.0, product=6), v("Books", 2.0, product=6)]),
+        ("inbox/c.jsonl", [v("Pets", 1.5), v("pets", 1.0), v(None, 2.0, product=6)]),
+        ("inbox/d.jsonl", [v("Pets", 9.0), v("Toys", None, product=7), v("Toys", None, product=7)]),
+    ]
+    root = f"{scratch}/in"
+    build_inbox(root, files[:2])
+    alerts.run_conflict_alert_stream(spark, root, f"{scratch}/out", f"{scratch}/ckpt")
+    build_inbox(root, files[2:], start=2)
+    alerts.run_conflict_alert_stream(spark, root, f"{scratch}/out", f"{scratch}/ckpt")
+    streamed = sorted(tuple(r) for r in alerts.read_alerts(spark, f"{scratch}/out").collect())
+    records = read_json(spark, root, multi_line=False, glob="*.jsonl").withColumn(
+        "file_name", F.regexp_extract("_metadata.file_path", r"(inbox/[^/]+)$", 1)
+    )
+    listing = spark.createDataFrame(
+        [(name, dt.datetime(2025, 7, 1, i)) for i, (name, _) in enumerate(files)], "file_name string, arrived_at timestamp_ntz"
+    )
+    batch = sorted(tuple(r) for r in conflict_alerts(records, listing).collect())
+    assert streamed == batch == [(5, "inbox/c.jsonl", 3), (6, "inbox/b.jsonl", 2)]
