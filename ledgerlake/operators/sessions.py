@@ -7,7 +7,7 @@ before the shuffle, so a seller with a large share of the sales sends one row pe
 and task, not one per sale.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 SESSION_PREMERGE = "spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition"
@@ -39,20 +39,19 @@ def conflict_alerts(records: DataFrame, files: DataFrame, key: str = "product_id
     """The first arriving file after which each product has shown two variants.
 
     Files are ordered by ``arrived_at`` (ties: file name).  Each (product, variant) gets the
-    first file it appeared in, from a partial aggregation; the alert file of a product is the
-    second earliest of those first files, and ``n_variants`` counts the variants seen up to
-    and including it.  Only a product's variants (a handful) are ever collected together.
+    first file it appeared in, from a partial aggregation.  Over a product's variants sorted
+    by that first file, a running count (peers included) gives the number of variants seen up
+    to each file; the alert file is the first whose count reaches two.  The window streams
+    through sorted variant rows, so no product's variants are ever held in memory at once.
     """
     seen = records.where(F.col(key).isNotNull()).select(key, *attributes, "file_name").distinct()
     arrivals = files.select("file_name", F.struct("arrived_at", "file_name").alias("order"))
     first = seen.join(arrivals, "file_name").groupBy(key, *attributes).agg(F.min("order").alias("first"))
-    per_key = first.groupBy(key).agg(F.array_sort(F.collect_list("first")).alias("firsts"))
-    alert = F.col("firsts")[1]
-    return (
-        per_key.where(F.size("firsts") >= 2)
-        .select(
-            key,
-            alert["file_name"].alias("alert_file_name"),
-            F.size(F.filter("firsts", lambda x: x <= alert)).cast("bigint").alias("n_variants"),
-        )
+    upto = Window.partitionBy(key).orderBy("first").rangeBetween(Window.unboundedPreceding, Window.currentRow)
+    counted = first.withColumn("n_seen", F.count(F.lit(1)).over(upto)).where(F.col("n_seen") >= 2)
+    alert = counted.groupBy(key).agg(F.min(F.struct("first", "n_seen")).alias("alert"))
+    return alert.select(
+        key,
+        F.col("alert.first.file_name").alias("alert_file_name"),
+        F.col("alert.n_seen").cast("bigint").alias("n_variants"),
     )
