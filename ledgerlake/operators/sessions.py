@@ -20,16 +20,24 @@ def session_ready(spark: SparkSession) -> SparkSession:
     return session
 
 
-def seller_sessions(sales: DataFrame, gap: str = "30 minutes") -> DataFrame:
-    """One row per seller session: start, end (last sale plus ``gap``), sales and revenue."""
+def seller_sessions(sales: DataFrame, gap_seconds: int = 1800) -> DataFrame:
+    """One row per seller session: start, end (last sale plus the gap), sales and revenue.
+
+    A sale joins the current session when it comes strictly less than ``gap_seconds`` after
+    the session's previous sale.  Spark's ``session_window`` also merges a sale that comes
+    exactly one gap later, so the window runs with a gap one microsecond shorter (timestamps
+    have microsecond resolution, which makes the two rules identical) and the microsecond is
+    added back to the reported end.
+    """
+    gap_micros = gap_seconds * 1_000_000 - 1
     timed = sales.where(F.col("datetime").isNotNull() & F.col("seller_id").isNotNull())
-    grouped = timed.groupBy("seller_id", F.session_window("datetime", gap).alias("session")).agg(
+    grouped = timed.groupBy("seller_id", F.session_window("datetime", f"{gap_micros} microseconds").alias("session")).agg(
         F.count(F.lit(1)).alias("n_sales"), F.sum("revenue").alias("revenue")
     )
     return grouped.select(
         "seller_id",
         F.col("session.start").cast("timestamp_ntz").alias("session_start"),
-        F.col("session.end").cast("timestamp_ntz").alias("session_end"),
+        (F.col("session.end").cast("timestamp_ntz") + F.expr("interval 1 microsecond")).alias("session_end"),
         "n_sales",
         "revenue",
     )

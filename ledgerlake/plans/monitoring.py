@@ -16,7 +16,7 @@ from ledgerlake.sources.tables import read_table
 def streaming_seller_sessions(spark: SparkSession, tables: str) -> DataFrame:
     """Each seller's activity sessions, split by 30 minutes without a sale."""
     session = session_ready(spark)
-    return seller_sessions(sales_facts(read_table(session, tables, "sale_records")), "30 minutes")
+    return seller_sessions(sales_facts(read_table(session, tables, "sale_records")), 1800)
 
 
 def streaming_product_conflict_alerts(spark: SparkSession, tables: str) -> DataFrame:
@@ -24,14 +24,16 @@ def streaming_product_conflict_alerts(spark: SparkSession, tables: str) -> DataF
     return conflict_alerts(read_table(spark, tables, "sale_records"), read_table(spark, tables, "inbox_files"))
 
 
+# Sales at the same instant are collapsed first, so ties cannot split a session.
 STREAMING_SELLER_SESSIONS_SQL = f"""
-WITH s AS (SELECT seller_id, datetime, revenue FROM ({SALES}) WHERE datetime IS NOT NULL AND seller_id IS NOT NULL),
+WITH s AS (SELECT seller_id, datetime, count(*) AS n, sum(revenue) AS revenue FROM ({SALES})
+           WHERE datetime IS NOT NULL AND seller_id IS NOT NULL GROUP BY seller_id, datetime),
 o AS (SELECT *, CASE WHEN lag(datetime) OVER w IS NULL OR datetime - lag(datetime) OVER w >= INTERVAL 30 MINUTE
                      THEN 1 ELSE 0 END AS new_session
       FROM s WINDOW w AS (PARTITION BY seller_id ORDER BY datetime)),
 g AS (SELECT *, sum(new_session) OVER (PARTITION BY seller_id ORDER BY datetime ROWS UNBOUNDED PRECEDING) AS sid FROM o)
 SELECT seller_id, min(datetime) AS session_start, max(datetime) + INTERVAL 30 MINUTE AS session_end,
-       count(*)::BIGINT AS n_sales, sum(revenue) AS revenue
+       sum(n)::BIGINT AS n_sales, sum(revenue) AS revenue
 FROM g GROUP BY seller_id, sid
 """
 
