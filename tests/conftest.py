@@ -74,9 +74,24 @@ def rows_of(df) -> list:
     return [tuple(r) for r in df.collect()]
 
 
+def _raw(v):
+    if isinstance(v, (list, tuple)):
+        return tuple(_raw(x) for x in v)
+    if isinstance(v, dict):
+        return tuple(sorted((k, _raw(x)) for k, x in v.items()))
+    return v
+
+
 def assert_same_rows(actual: list, expected: list, context: str = ""):
-    a = sorted((tuple(_norm(x) for x in r) for r in actual), key=_key)
-    e = sorted((tuple(_norm(x) for x in r) for r in expected), key=_key)
+    """Equal as multisets; doubles equal within a relative 1e-9 (summation order may differ).
+
+    Rows are ordered by a rounded key and then compared value by value on the raw values.
+    """
+
+    def ordered(rows):
+        return [r for _, r in sorted(((tuple(_norm(x) for x in row), _raw(tuple(row))) for row in rows), key=lambda p: _key(p[0]))]
+
+    a, e = ordered(actual), ordered(expected)
     assert len(a) == len(e), f"{context}: {len(a)} rows, expected {len(e)}"
     for i, (x, y) in enumerate(zip(a, e)):
         if x != y:
@@ -85,6 +100,8 @@ def assert_same_rows(actual: list, expected: list, context: str = ""):
 
 
 def _close(p, q):
+    if isinstance(p, Decimal) and isinstance(q, Decimal):
+        return p == q
     if isinstance(p, float) and isinstance(q, (float, int, Decimal)):
         return math.isclose(p, float(q), rel_tol=1e-9, abs_tol=1e-9)
     if isinstance(q, float) and isinstance(p, (int, Decimal)):
