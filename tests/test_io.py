@@ -157,3 +157,24 @@ def test_jdbc_append_twice_doubles_rows(spark):
     back = read_jdbc(spark, url, "sales")
     assert dict(back.dtypes)["datetime"] == "timestamp_ntz"
     assert sorted(map(tuple, back.collect()), key=str) == sorted(map(tuple, df.union(df).collect()), key=str)
+
+
+def test_day_partitioned_table_replaces_only_the_days_written(spark, scratch):
+    from ledgerlake.operators.transforms import clean_sales
+    from ledgerlake.plans.tables import write_sales_by_day
+
+    def records(rows):
+        return spark.createDataFrame(rows, INBOX_SCHEMA)
+
+    day1 = ("f", 1, 1, "A", 1, 1.0, "Shipped", "2025-07-01", "10:00:00")
+    day2 = ("f", 2, 2, "B", 2, 2.0, "Shipped", "2025-07-02", "10:00:00")
+    undated = ("f", 3, 3, "C", 3, 3.0, "Shipped", "2025-07-0x", "10:00:00")
+    root = f"{scratch}/by_day"
+    write_sales_by_day(clean_sales(records([day1, day1, day2, undated])), root)
+    first = sorted(map(tuple, spark.read.parquet(root).collect()), key=str)
+    write_sales_by_day(clean_sales(records([day1, day1, day2, undated])), root)
+    assert sorted(map(tuple, spark.read.parquet(root).collect()), key=str) == first
+    changed = ("f", 9, 9, "Z", 9, 9.0, "Pending", "2025-07-02", "11:00:00")
+    write_sales_by_day(clean_sales(records([changed])), root)
+    rows = spark.read.parquet(root).collect()
+    assert sorted(r.seller_id for r in rows) == [1, 1, 3, 9]
