@@ -1,9 +1,9 @@
 """Predicates on the order status.
 
-The daily job's stated aim is to remove cancelled orders.  Feeds spell the status
-``Cancelled`` while the job as first written compared with ``cancelled``, so by default the
-comparison ignores case; ``case_sensitive=True`` reproduces the written behaviour.  Nothing
-is trimmed or normalised, and a null status is never kept.
+The daily job removes cancelled orders.  Feeds spell the status ``Cancelled``, while the
+legacy loader compared with ``cancelled`` and so removed nothing; by default the comparison
+here ignores case, and ``case_sensitive=True`` keeps the legacy loader's exact comparison.
+Nothing is trimmed or normalised, and a null status is never kept.
 """
 
 from pyspark.sql import Column

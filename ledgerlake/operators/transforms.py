@@ -20,7 +20,7 @@ def exclude_status(df: DataFrame, status: str = CANCELLED, case_sensitive: bool
     """Keep rows whose status is not null and differs from ``status``.
 
     Case is ignored by default, which removes ``Cancelled`` as the daily job intends;
-    ``case_sensitive=True`` removes only the exact text, as the job was first written.
+    ``case_sensitive=True`` removes only the exact text, as the legacy loader did.
     Nothing is trimmed: ``' Cancelled'`` is kept in both modes.
     """
     return df.where(kept_status("status", status, case_sensitive))
