@@ -63,7 +63,7 @@ def test_inferred_schema_carries_extra_fields(spark, scratch):
 
 
 def test_lossless_csv_round_trip_of_odd_strings(spark, scratch):
-    odd = ["  padded  ", "", None, 'say "hi", twice', "line one\nline two", "tab\there", "x" * 4000, "\\N\\", "Décor", "Décor"]
+    odd = ["  padded  ", "", None, 'say "hi", twice', "line one\nline two", "tab\there", "x" * 4000, "\\N\\", "D\u00e9cor", "De\u0301cor"]
     rows = [(f"f{i}", i, None, s, i, 0.1 * i, s, "2025-07-01", None) for i, s in enumerate(odd)]
     df = spark.createDataFrame(rows + rows[:2], INBOX_SCHEMA)
     write_csv(df, f"{scratch}/csv")

@@ -55,3 +55,51 @@ def test_event_time_matches_strict_python_parsing(spark, pairs):
         if d is not None:
             want_day = python_event_time(d, "00:00:00")
             assert got[i][1] == (want_day.date() if want_day else None), d
+
+
+def python_violations(r):
+    """The feed contract, written out in plain Python."""
+    cats = {"Garden", "Kitchen", "Books", "Sports", "Beauty", "Office", "Pets", "Décor"}
+    out = []
+    if r["seller_id"] is None or not 1 <= r["seller_id"] <= 5000:
+        out.append("seller_id")
+    if r["product_id"] is None or not 1 <= r["product_id"] <= 20000:
+        out.append("product_id")
+    if r["category"] not in cats:
+        out.append("category")
+    if r["quantity"] is None or not 1 <= r["quantity"] <= 10:
+        out.append("quantity")
+    if r["price"] is None or not 0.01 <= r["price"] <= 10000:
+        out.append("price")
+    if r["status"] not in {"Pending", "Shipped", "Delivered", "Cancelled"}:
+        out.append("status")
+    if python_event_time(r["date"], "00:00:00") is None:
+        out.append("date")
+    if r["time"] is None or python_event_time("2000-01-01", r["time"]) is None:
+        out.append("time")
+    return out
+
+
+RECORDS = st.fixed_dictionaries(
+    {
+        "seller_id": st.one_of(st.none(), st.integers(-2, 5002)),
+        "product_id": st.one_of(st.none(), st.integers(-2, 20002)),
+        "category": st.one_of(st.none(), st.sampled_from(["Garden", "garden", " Pets", "Décor", "Décor", "", "Toys"])),
+        "quantity": st.one_of(st.none(), st.integers(-1, 12)),
+        "price": st.one_of(st.none(), st.sampled_from([0.0, 0.009, 0.01, 9999.99, 10000.0, 10000.01, -1.0])),
+        "status": st.one_of(st.none(), st.sampled_from(["Pending", "cancelled", "Cancelled ", "Delivered", "SHIPPED"])),
+        "date": DATES,
+        "time": TIMES,
+    }
+)
+
+
+@settings(max_examples=20, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(st.lists(RECORDS, min_size=1, max_size=30))
+def test_contract_check_matches_plain_python_rules(spark, records):
+    from ledgerlake.operators.quality import check_contract
+    from ledgerlake.schemas import SALE_FIELDS, SALE_SCHEMA
+
+    df = spark.createDataFrame([tuple(r[f] for f in SALE_FIELDS) for r in records], SALE_SCHEMA)
+    got = [list(r.violations) for r in check_contract(df).collect()]
+    assert sorted(map(tuple, got)) == sorted(tuple(python_violations(r)) for r in records)
