@@ -11,8 +11,9 @@ clock as written, independent of the session time zone and of ANSI mode.
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Exact shapes; ``\z`` anchors at the very end so a trailing newline does not pass.
-DATE_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
+# Exact shapes; ``\z`` anchors at the very end so a trailing newline does not pass.  The
+# year is four digits other than 0000: the calendar has no year zero.
+DATE_PATTERN = r"^(?:[0-9]{3}[1-9]|[0-9]{2}[1-9][0-9]|[0-9][1-9][0-9]{2}|[1-9][0-9]{3})-[0-9]{2}-[0-9]{2}\z"
 TIME_PATTERN = r"^([01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9]\z"
 
 

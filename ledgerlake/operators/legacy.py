@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from ledgerlake.schemas import CLEAN_COLUMNS
 
 # yyyy-MM-ddTHH:mm:ss with an optional fraction, then an optional Z or +hh:mm / -hh:mm offset.
-LEGACY_DATETIME_PATTERN = r"^([0-9]{4}-[0-9]{2}-[0-9]{2})T([0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]+)?)(Z|[+-][0-9]{2}:?[0-9]{2})?\z"
+LEGACY_DATETIME_PATTERN = r"^((?:[0-9]{3}[1-9]|[0-9]{2}[1-9][0-9]|[0-9][1-9][0-9]{2}|[1-9][0-9]{3})-[0-9]{2}-[0-9]{2})T([0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]+)?)(Z|[+-][0-9]{2}:?[0-9]{2})?\z"
 
 
 def wall_clock_from_text(text="datetime"):

@@ -138,7 +138,7 @@ def redelivery_safe_ingest(spark: SparkSession, tables: str, out: str | None = N
 
 _CLEANED = """
 SELECT file_name, category, price, product_id, quantity, seller_id, status, quantity * price AS revenue,
-       CASE WHEN regexp_full_match(date, '[0-9]{4}-[0-9]{2}-[0-9]{2}')
+       CASE WHEN regexp_full_match(date, '(?:[0-9]{3}[1-9]|[0-9]{2}[1-9][0-9]|[0-9][1-9][0-9]{2}|[1-9][0-9]{3})-[0-9]{2}-[0-9]{2}')
              AND regexp_full_match(time, '([01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9]')
             THEN try_cast(date || ' ' || time AS TIMESTAMP) END AS datetime
 FROM sale_records WHERE status IS NOT NULL AND lower(status) <> 'cancelled'

@@ -246,7 +246,7 @@ SELECT r.product_id, r.category, r.price, a.first_day, a.last_day FROM r JOIN a
 PRODUCT_PRICE_HISTORY_SQL = """
 WITH v AS (
   SELECT product_id, category, price, min(d) AS first_day, max(d) AS last_day, count(*)::BIGINT AS n_rows
-  FROM (SELECT *, CASE WHEN regexp_full_match(date, '[0-9]{4}-[0-9]{2}-[0-9]{2}') THEN try_cast(date AS DATE) END AS d FROM sale_records)
+  FROM (SELECT *, CASE WHEN regexp_full_match(date, '(?:[0-9]{3}[1-9]|[0-9]{2}[1-9][0-9]|[0-9][1-9][0-9]{2}|[1-9][0-9]{3})-[0-9]{2}-[0-9]{2}') THEN try_cast(date AS DATE) END AS d FROM sale_records)
   WHERE product_id IS NOT NULL AND d IS NOT NULL GROUP BY product_id, category, price),
 r AS (SELECT *, row_number() OVER (PARTITION BY product_id ORDER BY last_day DESC, n_rows DESC,
         price DESC NULLS LAST, category DESC NULLS LAST) AS rn FROM v)
@@ -255,7 +255,7 @@ SELECT product_id, category, price, first_day, last_day, n_rows, rn = 1 AS is_cu
 
 LATE_RECORD_REPORT_SQL = """
 WITH j AS (SELECT r.file_name, f.feed_id, f.batch_date,
-                  CASE WHEN regexp_full_match(r.date, '[0-9]{4}-[0-9]{2}-[0-9]{2}') THEN try_cast(r.date AS DATE) END AS d
+                  CASE WHEN regexp_full_match(r.date, '(?:[0-9]{3}[1-9]|[0-9]{2}[1-9][0-9]|[0-9][1-9][0-9]{2}|[1-9][0-9]{3})-[0-9]{2}-[0-9]{2}') THEN try_cast(r.date AS DATE) END AS d
            FROM sale_records r JOIN inbox_files f USING (file_name))
 SELECT file_name, feed_id, batch_date, count(*) FILTER (WHERE d < batch_date)::BIGINT AS late_rows,
        min(d) FILTER (WHERE d < batch_date) AS earliest_date, count(*)::BIGINT AS total_rows
@@ -283,7 +283,7 @@ FROM l GROUP BY feed_id
 """
 
 LOADED_DAY_DUPLICATES_SQL = """
-WITH g AS (SELECT CASE WHEN regexp_full_match(substr(datetime, 1, 10), '[0-9]{4}-[0-9]{2}-[0-9]{2}')
+WITH g AS (SELECT CASE WHEN regexp_full_match(substr(datetime, 1, 10), '(?:[0-9]{3}[1-9]|[0-9]{2}[1-9][0-9]|[0-9][1-9][0-9]{2}|[1-9][0-9]{3})-[0-9]{2}-[0-9]{2}')
                        THEN try_cast(substr(datetime, 1, 10) AS DATE) END AS day, count(*) AS n
            FROM loaded_rows GROUP BY ALL_COLUMNS_PLACEHOLDER)
 SELECT day, sum(n)::BIGINT AS n_rows, count(*)::BIGINT AS n_distinct, (sum(n) > count(*) AND bool_and(n % 2 = 0)) AS appended_twice

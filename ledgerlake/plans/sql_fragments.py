@@ -6,11 +6,11 @@ and compares the results with the Spark job's.
 """
 
 # A real day written exactly yyyy-MM-dd, as a DATE, else NULL.
-VALID_DAY = "CASE WHEN regexp_full_match({d}, '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}') THEN try_cast({d} AS DATE) END"
+VALID_DAY = "CASE WHEN regexp_full_match({d}, '(?:[0-9]{{3}}[1-9]|[0-9]{{2}}[1-9][0-9]|[0-9][1-9][0-9]{{2}}|[1-9][0-9]{{3}})-[0-9]{{2}}-[0-9]{{2}}') THEN try_cast({d} AS DATE) END"
 
 # Wall-clock timestamp of a valid yyyy-MM-dd day and HH:mm:ss time, else NULL.
 EVENT_TIME = (
-    "CASE WHEN regexp_full_match(date, '[0-9]{4}-[0-9]{2}-[0-9]{2}') "
+    "CASE WHEN regexp_full_match(date, '(?:[0-9]{3}[1-9]|[0-9]{2}[1-9][0-9]|[0-9][1-9][0-9]{2}|[1-9][0-9]{3})-[0-9]{2}-[0-9]{2}') "
     "AND regexp_full_match(time, '([01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9]') "
     "THEN try_cast(date || ' ' || time AS TIMESTAMP) END"
 )

@@ -146,3 +146,8 @@ def test_clean_sales_plan_is_one_narrow_stage(spark, scratch):
     assert "Exchange" not in plan
     assert "Python" not in plan and "ArrowEval" not in plan
     assert "IsNotNull(status)" in plan
+
+
+def test_year_zero_is_not_a_real_day(spark):
+    out = transforms.with_datetime(frame(spark, [sale(date="0000-01-01"), sale(date="0001-01-01")]))
+    assert [r.datetime for r in out.collect()] == [None, dt.datetime(1, 1, 1, 9, 5)]
