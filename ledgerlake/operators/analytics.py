@@ -197,21 +197,26 @@ def product_dimension(records: DataFrame) -> DataFrame:
     """Current category and price of each product, with its first and last sale day.
 
     The current values come from the latest row by event time; ties go to the greater price
-    and then the greater category (nulls lowest).  One ``max`` over a struct does this as a
-    plain partial aggregation, so a hot product never needs a sort of its rows.
+    and then the greater category (nulls lowest).  Rows are first reduced to one row per
+    (product, category, price) variant with a hash aggregate over timestamps; since all rows
+    of a variant share its price and category, the latest row of the product is the latest
+    of its variants, which a ``max`` over a struct then picks from a handful of rows.
     """
     from ledgerlake.functions.validity import event_time
 
     rows = records.where(F.col("product_id").isNotNull()).withColumn("datetime", event_time())
     rows = rows.where(F.col("datetime").isNotNull())
-    latest = F.max(F.struct("datetime", "price", "category")).alias("latest")
-    agg = rows.groupBy("product_id").agg(latest, F.min("datetime").alias("first_ts"))
+    variants = rows.groupBy("product_id", "category", "price").agg(
+        F.max("datetime").alias("last_ts"), F.min("datetime").alias("first_ts")
+    )
+    latest = F.max(F.struct("last_ts", "price", "category")).alias("latest")
+    agg = variants.groupBy("product_id").agg(latest, F.min("first_ts").alias("first_ts"))
     return agg.select(
         "product_id",
         F.col("latest.category").alias("category"),
         F.col("latest.price").alias("price"),
         F.to_date("first_ts").alias("first_day"),
-        F.to_date("latest.datetime").alias("last_day"),
+        F.to_date("latest.last_ts").alias("last_day"),
     )
 
 
