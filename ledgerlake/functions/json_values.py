@@ -15,6 +15,16 @@ from ledgerlake.schemas import SALE_FIELDS
 
 ELEMENTS_TYPE = "array<map<string,variant>>"
 
+# Standard JSON only: Spark's parser otherwise also accepts single quotes, NaN and
+# Infinity, leading zeros and unescaped control characters.
+STRICT_JSON = {
+    "allowSingleQuotes": "false",
+    "allowNonNumericNumbers": "false",
+    "allowNumericLeadingZeros": "false",
+    "allowUnquotedControlChars": "false",
+    "allowBackslashEscapingAnyCharacter": "false",
+}
+
 # The JSON type each sale field must have: integral numbers for ids and quantity, any
 # number for the price, strings for the rest.  JSON null is allowed for every field.
 FIELD_KINDS = {
@@ -42,9 +52,13 @@ FIELD_SQL_TYPES = {
 
 
 def parse_elements(body="body") -> Column:
-    """Parse a body into an array of field maps; null unless it is a JSON array of objects."""
+    """Parse a body into an array of field maps; null unless it is a JSON array of objects.
+
+    The parser stops at the end of the first complete value, so the body must also end with
+    the array's closing bracket (white space aside).
+    """
     b = F.col(body) if isinstance(body, str) else body
-    return F.from_json(b, ELEMENTS_TYPE)
+    return F.when(b.rlike(r"\]\s*\z"), F.from_json(b, ELEMENTS_TYPE, STRICT_JSON))
 
 
 def field_value(element: Column, field: str) -> Column:

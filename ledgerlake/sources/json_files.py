@@ -10,6 +10,7 @@ without one the schema is inferred and extra fields are carried through.
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
+from ledgerlake.functions.json_values import STRICT_JSON
 from ledgerlake.schemas import SALE_SCHEMA
 
 
@@ -25,7 +26,7 @@ def read_json(
     ``schema=None`` infers the schema (fields sorted by name, integral numbers as bigint,
     other numbers as double).  Files are read recursively; ``glob`` filters file names.
     """
-    reader = spark.read.option("multiLine", str(multi_line).lower()).option("recursiveFileLookup", "true")
+    reader = spark.read.options(**STRICT_JSON).option("multiLine", str(multi_line).lower()).option("recursiveFileLookup", "true")
     if glob:
         reader = reader.option("pathGlobFilter", glob)
     if schema is not None:

@@ -22,6 +22,9 @@ BODIES = {
     9: f'[{ELEMENT.replace("}", ", \"coupon\": \"C1\"}")}, {{"seller_id": 3}}]',
     10: "[1, 2]",
     11: f'[{{"product_id": 5, "status": null, "quantity": 2.0}}]',
+    12: f"[{ELEMENT}] trailing text",
+    13: "[{'seller_id': 1}]",
+    14: '[{"price": NaN}]',
 }
 
 
@@ -48,6 +51,9 @@ def test_failure_reasons(spark):
         9: None,
         10: "malformed",
         11: "type_mismatch",
+        12: "malformed",
+        13: "malformed",
+        14: "malformed",
     }
     failed = {r.payload_id: r.reason for r in ops.fetch_failures(payload_frame(spark, {1: BODIES[1]}, status=500)).collect()}
     assert failed == {1: "http_500"}
