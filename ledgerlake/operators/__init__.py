@@ -1,0 +1,2 @@
+"""DataFrame-to-DataFrame steps: the sales transform, quality checks, payload decoding,
+analytics, audits, approximations and sessions."""

@@ -1,0 +1 @@
+"""Structured Streaming jobs over the inbox folder and over landed responses."""
