@@ -116,3 +116,39 @@ SELECT seller_id, min(sale_day) AS first_day, max(sale_day) AS last_day, count(D
        count(*)::BIGINT AS n_sales, sum(revenue) AS revenue
 FROM ({SALES}) WHERE seller_id IS NOT NULL AND sale_day IS NOT NULL GROUP BY seller_id
 """
+
+
+def late_sales_by_feed(spark: SparkSession, tables: str) -> DataFrame:
+    """Per feed and month of the batch day: sales, sales dated before their file's batch day, share.
+
+    A sale is late when its date is a real day earlier than the batch day of the inbox file
+    it came in; records are first counted per (file, date text), so only those counts meet
+    the file listing.
+    """
+    from ledgerlake.functions.validity import valid_day
+
+    records = read_table(spark, tables, "sale_records")
+    per_date = records.groupBy("file_name", "date").agg(F.count(F.lit(1)).alias("n"))
+    files = read_table(spark, tables, "inbox_files").select("file_name", "feed_id", "batch_date")
+    joined = per_date.join(files, "file_name")
+    day = valid_day("date")
+    late = day.isNotNull() & (day < F.col("batch_date"))
+    out = joined.groupBy("feed_id", F.trunc("batch_date", "month").alias("month")).agg(
+        F.sum("n").cast("bigint").alias("n_sales"),
+        F.sum(F.when(late, F.col("n")).otherwise(F.lit(0))).cast("bigint").alias("n_late"),
+    )
+    return out.withColumn("late_share", F.col("n_late") / F.col("n_sales"))
+
+
+def _late_sql() -> str:
+    from ledgerlake.plans.sql_fragments import valid_day
+
+    return f"""
+SELECT f.feed_id, CAST(date_trunc('month', f.batch_date) AS DATE) AS month, count(*)::BIGINT AS n_sales,
+       count(*) FILTER (WHERE {valid_day('r.date')} < f.batch_date)::BIGINT AS n_late,
+       count(*) FILTER (WHERE {valid_day('r.date')} < f.batch_date) / count(*) AS late_share
+FROM sale_records r JOIN inbox_files f USING (file_name) GROUP BY 1, 2
+"""
+
+
+LATE_SALES_BY_FEED_SQL = _late_sql()

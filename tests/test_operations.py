@@ -9,6 +9,7 @@ CASES = {
     "daily_feed_status": (operations.daily_feed_status, operations.DAILY_FEED_STATUS_SQL),
     "quarantine_summary": (operations.quarantine_summary, operations.QUARANTINE_SUMMARY_SQL),
     "seller_dimension_build": (operations.seller_dimension_build, operations.SELLER_DIMENSION_BUILD_SQL),
+    "late_sales_by_feed": (operations.late_sales_by_feed, operations.LATE_SALES_BY_FEED_SQL),
 }
 
 

@@ -136,3 +136,17 @@ def test_conflict_alert_stream_equals_the_batch_result(spark, scratch):
     )
     batch = sorted(tuple(r) for r in conflict_alerts(records, listing).collect())
     assert streamed == batch == [(5, "inbox/c.jsonl", 3), (6, "inbox/b.jsonl", 2)]
+
+
+def test_a_replayed_payload_micro_batch_rewrites_instead_of_duplicating(spark, scratch):
+    rows = [
+        (1, 10, "u", dt.date(2025, 7, 1), dt.datetime(2025, 7, 2, 1), 200, json.dumps([sale("10:00:00"), sale("10:00:00")])),
+        (2, 10, "u", dt.date(2025, 7, 1), dt.datetime(2025, 7, 2, 2), 200, "["),
+    ]
+    batch = spark.createDataFrame(rows, payloads.PAYLOAD_SCHEMA)
+    out = f"{scratch}/out"
+    payloads.process_responses(batch, 0, out)
+    payloads.process_responses(batch, 0, out)
+    payloads.process_responses(batch.where("payload_id = 1"), 1, out)
+    assert payloads.read_stream_sales(spark, out).count() == 4
+    assert payloads.read_dead_letter(spark, out).count() == 1
