@@ -7,7 +7,7 @@ follow the files' arrival order from the inbox listing.
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ledgerlake.operators.sessions import conflict_alerts, seller_sessions, session_ready
+from ledgerlake.operators.sessions import conflict_alerts, seller_sessions
 from ledgerlake.operators.transforms import sales_facts
 from ledgerlake.plans.sql_fragments import SALES
 from ledgerlake.sources.tables import read_table
@@ -15,8 +15,7 @@ from ledgerlake.sources.tables import read_table
 
 def streaming_seller_sessions(spark: SparkSession, tables: str) -> DataFrame:
     """Each seller's activity sessions, split by 30 minutes without a sale."""
-    session = session_ready(spark)
-    return seller_sessions(sales_facts(read_table(session, tables, "sale_records")), 1800)
+    return seller_sessions(sales_facts(read_table(spark, tables, "sale_records")), 1800)
 
 
 def streaming_product_conflict_alerts(spark: SparkSession, tables: str) -> DataFrame:
