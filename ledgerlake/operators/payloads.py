@@ -4,9 +4,9 @@ A body is parsed once into an array of field maps (see ``functions.json_values``
 per-response measures below use higher-order array functions on that array, so they need no
 explode and no shuffle; only the operators that emit one row per sale explode it.
 
-Response selection (latest response per batch) runs on the response metadata alone, and the
-bodies of the chosen responses are then selected with a semi join, so bodies are never
-shuffled to pick a winner.
+Response selection (latest response per batch) runs on the response metadata alone; the
+bodies of the chosen responses are then selected with a semi join against the chosen ids,
+which adaptive execution broadcasts when their measured size allows.
 """
 
 from pyspark.sql import DataFrame
