@@ -1,87 +1,74 @@
 """Streaming product-conflict alerts over the inbox.
 
-Each micro-batch (one arriving file) adds the (product, category, price) variants it shows
-for the first time to a table of seen variants, and raises one alert for every product
-whose count of seen variants reaches two in that micro-batch.  Both tables are partitioned
-by micro-batch id and each micro-batch reads only earlier micro-batches' rows, so a
-micro-batch replayed after a restart rewrites exactly what it wrote before.
-
-The state kept is one row per (product, variant), a handful per product, and a micro-batch
-only compares its own distinct variants with it.
+Each product keeps a small piece of streaming state: the one (category, price) variant it
+has shown so far, or a mark that it has already been alerted.  When a micro-batch (one
+arriving file) shows a product a second variant, the product is alerted once, with that
+file and the number of variants seen up to and including it, and its state shrinks to the
+mark.  State lives in Spark's state store under the query checkpoint, keyed by product, so a
+micro-batch only touches the products it contains and a restart resumes exactly.
 """
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
+from pyspark.sql.streaming.state import GroupStateTimeout
 
-from ledgerlake.sinks.files import replace_partitions
 from ledgerlake.streaming.inbox import read_inbox_stream
 
-VARIANT_SCHEMA = T.StructType(
-    [
-        T.StructField("product_id", T.LongType()),
-        T.StructField("category", T.StringType()),
-        T.StructField("price", T.DoubleType()),
-        T.StructField("file_name", T.StringType()),
-        T.StructField("batch_id", T.LongType()),
-    ]
-)
-
 ALERT_SCHEMA = T.StructType(
     [
         T.StructField("product_id", T.LongType()),
         T.StructField("alert_file_name", T.StringType()),
         T.StructField("n_variants", T.LongType()),
-        T.StructField("batch_id", T.LongType()),
     ]
 )
 
+# The first variant seen (JSON text of [category, price]) and whether the product alerted.
+STATE_SCHEMA = T.StructType([T.StructField("first_variant", T.StringType()), T.StructField("alerted", T.BooleanType())])
 
-def _earlier(spark: SparkSession, path: str, schema: T.StructType, batch_id: int) -> DataFrame:
-    try:
-        table = spark.read.schema(schema).parquet(path)
-    except Exception as err:
-        if "PATH_NOT_FOUND" in str(err) or "Path does not exist" in str(err):
-            return spark.createDataFrame([], schema)
-        raise
-    return table.where(F.col("batch_id") < batch_id)
 
+def conflict_alert_stream(stream: DataFrame) -> DataFrame:
+    """Alerts from a stream of ``file_name, product_id, category, price`` rows."""
 
-def process_batch(batch: DataFrame, batch_id: int, out: str) -> None:
-    """Record the micro-batch's new variants and raise alerts for products reaching two."""
-    spark = batch.sparkSession
-    variants_path, alerts_path = f"{out}/variants", f"{out}/alerts"
-    seen_before = _earlier(spark, variants_path, VARIANT_SCHEMA, batch_id)
-    current = (
-        batch.where(F.col("product_id").isNotNull())
-        .groupBy("product_id", "category", "price")
-        .agg(F.min("file_name").alias("file_name"))
-    )
-    keys = ["product_id", "category", "price"]
-    cond = [current[k].eqNullSafe(seen_before[k]) for k in keys]
-    new = current.join(seen_before, cond, "left_anti").withColumn("batch_id", F.lit(batch_id).cast("bigint"))
-    new = new.checkpoint()
-    replace_partitions(new, variants_path, ["batch_id"])
+    def on_product(key, frames, state):
+        import json
+        import math
+
+        import pandas as pd
+
+        (product_id,) = key
+        first, alerted = (state.get[0], state.get[1]) if state.exists else (None, False)
+        if alerted:
+            return
+        seen = {first} if first is not None else set()
+        alert_file = None
+        for frame in frames:
+            for category, price, file_name in zip(frame["category"], frame["price"], frame["file_name"]):
+                cat = None if category is None or (isinstance(category, float) and math.isnan(category)) else category
+                value = None if pd.isna(price) else repr(float(price) + 0.0)
+                seen.add(json.dumps([cat, value]))
+                if len(seen) >= 2 and alert_file is None:
+                    alert_file = file_name
+        if len(seen) >= 2:
+            state.update((None, True))
+            yield pd.DataFrame({"product_id": [product_id], "alert_file_name": [alert_file], "n_variants": [len(seen)]})
+        elif seen:
+            state.update((next(iter(seen)), False))
 
-    touched = new.select("product_id").distinct()
-    before = seen_before.join(touched, "product_id", "left_semi").groupBy("product_id").agg(F.count(F.lit(1)).alias("n_before"))
-    now = new.groupBy("product_id").agg(F.count(F.lit(1)).alias("n_new"), F.min("file_name").alias("alert_file_name"))
-    totals = now.join(before, "product_id", "left").withColumn("n_variants", F.col("n_new") + F.coalesce("n_before", F.lit(0)))
-    alerted = _earlier(spark, alerts_path, ALERT_SCHEMA, batch_id).select("product_id")
-    fresh = (
-        totals.where(F.col("n_variants") >= 2)
-        .join(alerted, "product_id", "left_anti")
-        .select("product_id", "alert_file_name", F.col("n_variants").cast("bigint"), F.lit(batch_id).cast("bigint").alias("batch_id"))
+    rows = stream.where(F.col("product_id").isNotNull()).select("product_id", "category", "price", "file_name")
+    return rows.groupBy("product_id").applyInPandasWithState(
+        on_product, ALERT_SCHEMA, STATE_SCHEMA, "append", GroupStateTimeout.NoTimeout
     )
-    replace_partitions(fresh, alerts_path, ["batch_id"])
 
 
 def run_conflict_alert_stream(spark: SparkSession, root: str, out: str, checkpoint: str) -> None:
     """Process every inbox file not yet processed, one file per micro-batch, then stop."""
-    stream = read_inbox_stream(spark, root, 1).select("file_name", "product_id", "category", "price")
+    alerts = conflict_alert_stream(read_inbox_stream(spark, root, 1))
     query = (
-        stream.writeStream.foreachBatch(lambda df, batch_id: process_batch(df, batch_id, out))
+        alerts.writeStream.format("parquet")
+        .option("path", f"{out}/alerts")
         .option("checkpointLocation", checkpoint)
+        .outputMode("append")
         .trigger(availableNow=True)
         .start()
     )
@@ -90,4 +77,4 @@ def run_conflict_alert_stream(spark: SparkSession, root: str, out: str, checkpoi
 
 def read_alerts(spark: SparkSession, out: str) -> DataFrame:
     """The alerts raised so far: ``product_id, alert_file_name, n_variants``."""
-    return _earlier(spark, f"{out}/alerts", ALERT_SCHEMA, 2**62).select("product_id", "alert_file_name", "n_variants")
+    return spark.read.schema(ALERT_SCHEMA).parquet(f"{out}/alerts")
