@@ -117,15 +117,17 @@ def latest_per_batch(meta: DataFrame, key: list = BATCH_KEY) -> DataFrame:
 
 
 def decode_chosen(payloads: DataFrame, chosen: DataFrame, keep: tuple) -> tuple:
-    """Decode the ``chosen`` responses (by payload id) into (sale rows, failures).
+    """Decode the ``chosen`` responses (by payload id) into (sale rows, failures, parsed).
 
     A chosen response that is not usable contributes no rows and is reported in failures.
+    ``parsed`` is the classified frame both come from; a caller writing both may persist it
+    so the bodies are parsed once.
     """
     picked = payloads.join(chosen.select("payload_id"), "payload_id", "left_semi")
     classified = classify_payloads(picked)
     good = classified.where(F.col("reason").isNull())
     bad = classified.where(F.col("reason").isNotNull()).select("payload_id", "feed_id", "requested_for", "reason")
-    return explode_sales(good, keep), bad
+    return explode_sales(good, keep), bad, classified
 
 
 def element_contract_check(payloads: DataFrame, contract: FeedContract = DEFAULT_CONTRACT) -> DataFrame:
