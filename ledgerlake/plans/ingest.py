@@ -26,7 +26,7 @@ from ledgerlake.operators.audits import redelivered_files
 from ledgerlake.operators.transforms import clean_sales
 from ledgerlake.schemas import CLEAN_COLUMNS
 from ledgerlake.sinks.files import append_parquet
-from ledgerlake.sources.tables import read_table
+from ledgerlake.sources.tables import read_if_exists, read_table
 from ledgerlake.workspace import new_run_dir
 
 LOG_SCHEMA = T.StructType(
@@ -42,15 +42,6 @@ LOG_SCHEMA = T.StructType(
 INGESTED_COLUMNS = ["file_name", *CLEAN_COLUMNS]
 
 
-def _read_or_empty(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
-    try:
-        return spark.read.schema(schema).parquet(path)
-    except Exception as err:
-        if "PATH_NOT_FOUND" in str(err) or "Path does not exist" in str(err):
-            return spark.createDataFrame([], schema)
-        raise
-
-
 def _log_entries(files: DataFrame, run_id: int, state: str, load_id: str) -> DataFrame:
     return files.select(
         "file_name",
@@ -77,7 +68,9 @@ def ingest_new_files(
     """
     run_id = run_id or int(dt.date.today().strftime("%Y%m%d"))
     load_id = uuid.uuid4().hex
-    history = _read_or_empty(spark, log, LOG_SCHEMA)
+    history = read_if_exists(spark, log, LOG_SCHEMA)
+    if history is None:
+        history = spark.createDataFrame([], LOG_SCHEMA)
     if prior_log is not None:
         history = history.unionByName(prior_log, allowMissingColumns=True)
     done = history.where(F.col("state") == "committed").select("file_name").distinct()

@@ -17,6 +17,7 @@ from ledgerlake.operators.payloads import classify_payloads, explode_sales
 from ledgerlake.operators.transforms import clean_sales
 from ledgerlake.schemas import CLEAN_SCHEMA
 from ledgerlake.sinks.files import replace_partitions
+from ledgerlake.sources.tables import read_if_exists
 
 KEY = ["feed_id", "batch_date"]
 
@@ -31,15 +32,6 @@ TABLE_SCHEMA = T.StructType(
 )
 
 
-def _read_all(spark: SparkSession, root: str) -> DataFrame | None:
-    try:
-        return spark.read.schema(TABLE_SCHEMA).parquet(root)
-    except Exception as err:  # a table that does not exist yet holds no batches
-        if "PATH_NOT_FOUND" in str(err) or "Path does not exist" in str(err):
-            return None
-        raise
-
-
 def apply_responses(spark: SparkSession, payloads: DataFrame, root: str) -> None:
     """Apply fetched responses to the table at ``root``.
 
@@ -53,7 +45,7 @@ def apply_responses(spark: SparkSession, payloads: DataFrame, root: str) -> None
     best = F.max(F.struct("fetched_at", "payload_id")).alias("best")
     winners = meta.groupBy(*KEY).agg(best).select(*KEY, F.col("best.fetched_at").alias("fetched_at"), F.col("best.payload_id").alias("payload_id"))
 
-    current = _read_all(spark, root)
+    current = read_if_exists(spark, root, TABLE_SCHEMA)
     if current is not None:
         applied = current.where(F.col("row_kind") == "batch").select(
             *KEY, F.struct("fetched_at", "payload_id").alias("applied")
