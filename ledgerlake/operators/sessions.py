@@ -32,11 +32,14 @@ def _root(local_id: Column) -> Column:
 def seller_sessions(sales: DataFrame, gap_seconds: int = 1800, bucket: str = "hour") -> DataFrame:
     """One row per seller session: start, end (last sale plus the gap), sales and revenue."""
     gap = gap_seconds * 1_000_000
+    # One hash partitioning on (seller, bucket) serves the event aggregation, the window
+    # within buckets, the local sessions and the bucket summaries.
     events = (
         sales.where(F.col("datetime").isNotNull() & F.col("seller_id").isNotNull())
-        .groupBy("seller_id", "datetime")
+        .select("seller_id", "datetime", "revenue", F.date_trunc(bucket, "datetime").cast("timestamp_ntz").alias("bucket"))
+        .repartition("seller_id", "bucket")
+        .groupBy("seller_id", "bucket", "datetime")
         .agg(F.count(F.lit(1)).alias("n"), F.sum("revenue").alias("revenue"))
-        .withColumn("bucket", F.date_trunc(bucket, "datetime").cast("timestamp_ntz"))
     )
     in_bucket = Window.partitionBy("seller_id", "bucket").orderBy("datetime")
     previous = F.lag("datetime").over(in_bucket)
