@@ -1,4 +1,4 @@
-"""Activity sessions and first-conflict alerts.
+"""Seller activity sessions.
 
 A sale joins its seller's current session when it comes less than the gap after the
 session's previous sale, otherwise it opens a new session; a session ends one gap after its
@@ -93,25 +93,3 @@ def seller_sessions(sales: DataFrame, gap_seconds: int = 1800, bucket: str = "ho
         "n_sales",
         "revenue",
     )
-
-
-def conflict_alerts(records: DataFrame, files: DataFrame, key: str = "product_id", attributes: tuple = ("category", "price")) -> DataFrame:
-    """The first arriving file after which each product has shown two variants.
-
-    Files are ordered by ``arrived_at`` (ties: file name).  Each (product, variant) gets the
-    first file it appeared in, from a partial aggregation.  Over a product's variants sorted
-    by that first file, a running count (peers included) gives the number of variants seen up
-    to each file; the alert file is the first whose count reaches two.  The window streams
-    through sorted variant rows, so no product's variants are ever held in memory at once.
-    """
-    seen = records.where(F.col(key).isNotNull()).select(key, *attributes, "file_name").distinct()
-    arrivals = files.select("file_name", F.struct("arrived_at", "file_name").alias("order"))
-    first = seen.join(arrivals, "file_name").groupBy(key, *attributes).agg(F.min("order").alias("first"))
-    upto = Window.partitionBy(key).orderBy("first").rangeBetween(Window.unboundedPreceding, Window.currentRow)
-    counted = first.withColumn("n_seen", F.count(F.lit(1)).over(upto)).where(F.col("n_seen") >= 2)
-    alert = counted.groupBy(key).agg(F.min(F.struct("first", "n_seen")).alias("alert"))
-    return alert.select(
-        key,
-        F.col("alert.first.file_name").alias("alert_file_name"),
-        F.col("alert.n_seen").cast("bigint").alias("n_variants"),
-    )

@@ -7,7 +7,8 @@ follow the files' arrival order from the inbox listing.
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ledgerlake.operators.sessions import conflict_alerts, seller_sessions
+from ledgerlake.operators.quality import conflict_alerts
+from ledgerlake.operators.sessions import seller_sessions
 from ledgerlake.operators.transforms import sales_facts
 from ledgerlake.plans.sql_fragments import SALES
 from ledgerlake.sources.tables import read_table

@@ -109,7 +109,7 @@ def test_payload_stream_diverts_bad_bodies(spark, scratch):
 
 
 def test_conflict_alert_stream_equals_the_batch_result(spark, scratch):
-    from ledgerlake.operators.sessions import conflict_alerts
+    from ledgerlake.operators.quality import conflict_alerts
     from ledgerlake.streaming import alerts
 
     def v(category, price, product=5):
