@@ -39,7 +39,7 @@ def python_event_time(date, time):
         return None
 
 
-@settings(max_examples=30, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@settings(max_examples=30, deadline=None, derandomize=True, suppress_health_check=[HealthCheck.function_scoped_fixture])
 @given(st.lists(st.tuples(DATES, TIMES), min_size=1, max_size=40))
 def test_event_time_matches_strict_python_parsing(spark, pairs):
     df = spark.createDataFrame([(i, d, t) for i, (d, t) in enumerate(pairs)], "i int, date string, time string")
@@ -94,7 +94,7 @@ RECORDS = st.fixed_dictionaries(
 )
 
 
-@settings(max_examples=20, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@settings(max_examples=20, deadline=None, derandomize=True, suppress_health_check=[HealthCheck.function_scoped_fixture])
 @given(st.lists(RECORDS, min_size=1, max_size=30))
 def test_contract_check_matches_plain_python_rules(spark, records):
     from ledgerlake.operators.quality import check_contract
