@@ -9,8 +9,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
-def distinct_products_by_seller(facts: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """Estimated number of distinct products each seller sold (relative std. error ``rsd``)."""
+def distinct_products_by_seller(facts: DataFrame, rsd: float = 0.02) -> DataFrame:
+    """Estimated number of distinct products each seller sold (relative std. error ``rsd``).
+
+    A map task keeps one sketch per seller it sees, so with many sellers the sketch size
+    matters: at ``rsd=0.02`` a sketch is about 3 KB (4,096 six-bit registers), and 99% of
+    estimates fall within about 5% of the true count.
+    """
     return (
         facts.where(F.col("seller_id").isNotNull() & F.col("product_id").isNotNull())
         .groupBy("seller_id")
