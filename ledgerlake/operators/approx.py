@@ -32,10 +32,11 @@ def daily_distinct_sellers(facts: DataFrame, rsd: float = 0.01) -> DataFrame:
     )
 
 
-def revenue_quantiles_by_category(facts: DataFrame, accuracy: int = 10000) -> DataFrame:
+def revenue_quantiles_by_category(facts: DataFrame, accuracy: int = 1000) -> DataFrame:
     """Approximate median, 90th and 99th percentile of sale revenue per exact category.
 
-    With ``accuracy`` 10,000 the rank error is at most 1/10,000 of the group's size.
+    With ``accuracy`` 1,000 the rank error is at most 1/1,000 of the group's size, ten times
+    inside a 1% rank tolerance, while each per-task summary stays about 1/1,000 of its size.
     """
     q = F.percentile_approx("revenue", [0.5, 0.9, 0.99], accuracy)
     return (
