@@ -36,7 +36,7 @@ def revenue_quantiles_by_category(facts: DataFrame, accuracy: int = 1000) -> Dat
     """Approximate median, 90th and 99th percentile of sale revenue per exact category.
 
     With ``accuracy`` 1,000 the rank error is at most 1/1,000 of the group's size, ten times
-    inside a 1% rank tolerance, while each per-task summary stays about 1/1,000 of its size.
+    inside a 1% rank tolerance, and each summary is about ten times smaller than at 10,000.
     """
     q = F.percentile_approx("revenue", [0.5, 0.9, 0.99], accuracy)
     return (
