@@ -105,19 +105,18 @@ def row_counts(records: DataFrame, fields: list = SALE_FIELDS) -> DataFrame:
     return records.groupBy("file_name", *fields).agg(F.count(F.lit(1)).alias("n"))
 
 
-def file_fingerprints(counts: DataFrame, fields: list = SALE_FIELDS) -> DataFrame:
+def file_fingerprints(records: DataFrame, fields: list = SALE_FIELDS) -> DataFrame:
     """Per file: row count and an order-free 128-bit fingerprint of its multiset of rows.
 
-    Built from ``row_counts``: the fingerprint sums each distinct row's two 64-bit hashes
-    times its count, as decimals (no overflow), so equal multisets always get equal
-    fingerprints whatever the order of their rows.
+    The fingerprint sums two 64-bit hashes of every row as decimals (no overflow), so equal
+    multisets always get equal fingerprints whatever the order of their rows, and it is a
+    plain partial aggregation: one row per file and task reaches the shuffle.
     """
     h1, h2 = _row_hashes(fields)
-    n = F.col("n").cast("decimal(20,0)")
-    return counts.groupBy("file_name").agg(
-        F.sum("n").cast("bigint").alias("n_rows"),
-        F.sum(h1.cast("decimal(20,0)") * n).alias("fp1"),
-        F.sum(h2.cast("decimal(20,0)") * n).alias("fp2"),
+    return records.groupBy("file_name").agg(
+        F.count(F.lit(1)).alias("n_rows"),
+        F.sum(h1.cast("decimal(20,0)")).alias("fp1"),
+        F.sum(h2.cast("decimal(20,0)")).alias("fp2"),
     )
 
 
@@ -142,10 +141,10 @@ def redelivered_files(records: DataFrame, files: DataFrame, fields: list = SALE_
 
     The original of a group of copies is the earliest arrival (ties: smaller name).  Files
     are grouped by fingerprint, so no pairs are formed within a group; each candidate is
-    then verified row for row against its original only.
+    then verified row for row against its original only, counting rows per (file, row) for
+    the files of candidate pairs alone.
     """
-    counts = row_counts(records, fields)
-    fps = file_fingerprints(counts, fields)
+    fps = file_fingerprints(records, fields)
     listed = files.select("file_name", "feed_id", "batch_date", "arrived_at").join(fps, "file_name", "left")
     listed = listed.withColumn("n_rows", F.coalesce("n_rows", F.lit(0)))
     group = ["feed_id", "batch_date", "n_rows", "fp1", "fp2"]
@@ -154,6 +153,9 @@ def redelivered_files(records: DataFrame, files: DataFrame, fields: list = SALE_
     copies = ranked.where(F.col("orig.file_name") != F.col("file_name")).select(
         "file_name", F.col("orig.file_name").alias("original_file_name"), "n_rows"
     )
+    # Row-level counts only for the files involved in a candidate pair.
+    involved = copies.select("file_name").union(copies.select(F.col("original_file_name").alias("file_name"))).distinct()
+    counts = row_counts(records.join(involved, "file_name", "left_semi"), fields)
     same = _exact_same_content(counts, copies, fields)
     verified = copies.join(same, "file_name", "left").where(F.coalesce("same", F.col("n_rows") == 0))
     return verified.select("file_name", "original_file_name", F.col("n_rows").cast("bigint").alias("n_rows"))
