@@ -70,7 +70,9 @@ def apply_responses(spark: SparkSession, payloads: DataFrame, root: str) -> None
         *[F.lit(None).cast(f.dataType).alias(f.name) for f in CLEAN_SCHEMA.fields],
         *KEY,
     )
-    rows = header_rows.unionByName(sale_rows).repartition(*KEY)
+    # Rebalance clusters rows by batch; adaptive execution splits a batch holding many rows
+    # over several tasks, and dynamic overwrite replaces the batch with all of their files.
+    rows = header_rows.unionByName(sale_rows).hint("rebalance", *KEY)
     replace_partitions(rows, root, KEY)
 
 
