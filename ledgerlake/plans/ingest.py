@@ -41,6 +41,9 @@ LOG_SCHEMA = T.StructType(
 
 INGESTED_COLUMNS = ["file_name", *CLEAN_COLUMNS]
 
+# Largest file list sent to every executor: a million names is some tens of megabytes.
+MAX_BROADCAST_FILES = 1_000_000
+
 
 def _log_entries(files: DataFrame, run_id: int, state: str, load_id: str) -> DataFrame:
     return files.select(
@@ -78,6 +81,10 @@ def ingest_new_files(
     todo = files.select("file_name").distinct().join(done, "file_name", "left_anti").checkpoint()
 
     append_parquet(_log_entries(todo, run_id, "started", load_id), log)
+    # The file list is bounded by the number of files, not of sales: broadcast it when it is
+    # small enough, so the records are filtered where they are read instead of shuffled.
+    if todo.count() <= MAX_BROADCAST_FILES:
+        todo = F.broadcast(todo)
     rows = records.join(todo, "file_name", "left_semi")
     cleaned = clean_sales(rows, keep=("file_name",)).withColumn("load_id", F.lit(load_id))
     append_parquet(cleaned, target)
