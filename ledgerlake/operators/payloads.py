@@ -29,6 +29,9 @@ from ledgerlake.schemas import SALE_FIELDS
 
 BATCH_KEY = ["feed_id", "requested_for"]
 
+# Largest list of response ids sent to every executor (8 bytes each).
+MAX_BROADCAST_IDS = 5_000_000
+
 
 def spread_for_parsing(payloads: DataFrame) -> DataFrame:
     """Spread responses over the cluster before their bodies are parsed.
@@ -123,7 +126,12 @@ def decode_chosen(payloads: DataFrame, chosen: DataFrame, keep: tuple) -> tuple:
     ``parsed`` is the classified frame both come from; a caller writing both may persist it
     so the bodies are parsed once.
     """
-    picked = payloads.join(chosen.select("payload_id"), "payload_id", "left_semi")
+    ids = chosen.select("payload_id")
+    # One id per batch: bounded by feeds times days, and counted from metadata columns only.
+    # Broadcast when small enough, so response bodies are filtered where they are read.
+    if ids.count() <= MAX_BROADCAST_IDS:
+        ids = F.broadcast(ids)
+    picked = payloads.join(ids, "payload_id", "left_semi")
     classified = classify_payloads(picked)
     good = classified.where(F.col("reason").isNull())
     bad = classified.where(F.col("reason").isNotNull()).select("payload_id", "feed_id", "requested_for", "reason")
