@@ -119,6 +119,19 @@ def latest_per_batch(meta: DataFrame, key: list = BATCH_KEY) -> DataFrame:
     return meta.groupBy(*key).agg(best).select(*key, F.col("best.payload_id").alias("payload_id"))
 
 
+def select_responses(payloads: DataFrame, chosen: DataFrame) -> DataFrame:
+    """The responses whose ``payload_id`` is in ``chosen``.
+
+    The chosen ids (one per batch: bounded by feeds times days, and counted from metadata
+    columns only) are broadcast when few enough, so response bodies are filtered where they
+    are read rather than shuffled.
+    """
+    ids = chosen.select("payload_id")
+    if ids.count() <= MAX_BROADCAST_IDS:
+        ids = F.broadcast(ids)
+    return payloads.join(ids, "payload_id", "left_semi")
+
+
 def decode_chosen(payloads: DataFrame, chosen: DataFrame, keep: tuple) -> tuple:
     """Decode the ``chosen`` responses (by payload id) into (sale rows, failures, parsed).
 
@@ -126,13 +139,7 @@ def decode_chosen(payloads: DataFrame, chosen: DataFrame, keep: tuple) -> tuple:
     ``parsed`` is the classified frame both come from; a caller writing both may persist it
     so the bodies are parsed once.
     """
-    ids = chosen.select("payload_id")
-    # One id per batch: bounded by feeds times days, and counted from metadata columns only.
-    # Broadcast when small enough, so response bodies are filtered where they are read.
-    if ids.count() <= MAX_BROADCAST_IDS:
-        ids = F.broadcast(ids)
-    picked = payloads.join(ids, "payload_id", "left_semi")
-    classified = classify_payloads(picked)
+    classified = classify_payloads(select_responses(payloads, chosen))
     good = classified.where(F.col("reason").isNull())
     bad = classified.where(F.col("reason").isNotNull()).select("payload_id", "feed_id", "requested_for", "reason")
     return explode_sales(good, keep), bad, classified

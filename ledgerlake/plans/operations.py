@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerlake.functions.contract import violations
-from ledgerlake.operators.payloads import classify_payloads, latest_per_batch
+from ledgerlake.operators.payloads import classify_payloads, latest_per_batch, select_responses
 from ledgerlake.operators.transforms import sales_facts
 from ledgerlake.plans.reports import HISTORY_FIRST_DAY, HISTORY_LAST_DAY
 from ledgerlake.plans.sql_fragments import SALES
@@ -34,7 +34,7 @@ def daily_feed_status(spark: SparkSession, tables: str) -> DataFrame:
     )
     payloads = read_table(spark, tables, "feed_payloads")
     chosen = latest_per_batch(payloads.select("payload_id", "feed_id", "requested_for", "fetched_at"))
-    picked = classify_payloads(payloads.join(chosen.select("payload_id"), "payload_id", "left_semi"))
+    picked = classify_payloads(select_responses(payloads, chosen))
     outcome = picked.select(
         "feed_id",
         F.col("requested_for").alias("day"),
