@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from ledgerlake.functions.money import revenue as revenue_expr
 from ledgerlake.functions.money import revenue_decimal as revenue_decimal_expr
 from ledgerlake.functions.status import CANCELLED, kept_status
-from ledgerlake.functions.validity import DATE_PATTERN, TIME_PATTERN, event_time
+from ledgerlake.functions.validity import event_time
 from ledgerlake.schemas import CLEAN_COLUMNS
 
 
@@ -50,7 +50,7 @@ def with_datetime(df: DataFrame, on_error: str = "null", name: str = "datetime")
         F.coalesce(F.to_json(F.array(F.col("date"))), F.lit("null")),
         F.lit(" time="),
         F.coalesce(F.to_json(F.array(F.col("time"))), F.lit("null")),
-        F.lit(f" (expected a real day {DATE_PATTERN} and time {TIME_PATTERN})"),
+        F.lit(" (a real calendar day written yyyy-MM-dd and a time written HH:mm:ss are required)"),
     )
     checked = F.when(ts.isNotNull(), ts).otherwise(F.raise_error(message).cast("timestamp_ntz"))
     # The guard sits in a filter as well as in the column, so a plan that prunes the
