@@ -103,3 +103,29 @@ def test_contract_check_matches_plain_python_rules(spark, records):
     df = spark.createDataFrame([tuple(r[f] for f in SALE_FIELDS) for r in records], SALE_SCHEMA)
     got = [list(r.violations) for r in check_contract(df).collect()]
     assert sorted(map(tuple, got)) == sorted(tuple(python_violations(r)) for r in records)
+
+
+@settings(max_examples=20, deadline=None, derandomize=True, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(
+    st.lists(
+        st.tuples(
+            st.one_of(st.none(), st.integers(-1, 999)),
+            st.one_of(st.none(), st.integers(1, 10_000_000).map(lambda m: m / 1000)),
+        ),
+        min_size=1,
+        max_size=40,
+    )
+)
+def test_decimal_revenue_matches_python_decimal_arithmetic(spark, pairs):
+    from decimal import ROUND_HALF_UP, Decimal
+
+    from ledgerlake.functions.money import revenue_decimal
+
+    df = spark.createDataFrame([(i, q, p) for i, (q, p) in enumerate(pairs)], "i int, quantity bigint, price double")
+    got = {r.i: r.revenue for r in df.select("i", revenue_decimal().alias("revenue")).collect()}
+    for i, (q, p) in enumerate(pairs):
+        if q is None or p is None:
+            assert got[i] is None
+        else:
+            cents = Decimal(repr(p)).quantize(Decimal("0.01"), rounding=ROUND_HALF_UP)
+            assert got[i] == (cents * q).quantize(Decimal("0.01")), (q, p)
