@@ -55,3 +55,12 @@ def test_rows_of_an_uncommitted_run_stay_hidden(spark, scratch):
     assert ingest.ingest_new_files(spark, records, files, target, log).count() > 0
     expected = duck(folder, ingest.INBOX_INCREMENTAL_INGEST_SQL)
     assert_same_rows(rows_of(ingest.read_ingested(spark, target, log).select(*ingest.INGESTED_COLUMNS)), expected, "resumed")
+
+
+def test_ingest_filters_the_same_rows_with_or_without_a_broadcast(spark, scratch, monkeypatch):
+    folder = data_dir("sf0.001")
+    records, files = read_table(spark, folder, "sale_records"), read_table(spark, folder, "inbox_files")
+    with_broadcast = ingest.ingest_new_files(spark, records, files, f"{scratch}/a/sales", f"{scratch}/a/log").count()
+    monkeypatch.setattr(ingest, "MAX_BROADCAST_FILES", 0)
+    without = ingest.ingest_new_files(spark, records, files, f"{scratch}/b/sales", f"{scratch}/b/log").count()
+    assert with_broadcast == without > 0

@@ -114,3 +114,12 @@ def test_refetch_consistency_compares_elements_as_maps(spark):
     )
     out = {r.feed_id: (r.n_fetches, r.identical) for r in ops.refetch_consistency(df).collect()}
     assert out == {1: (2, True), 2: (2, False)}
+
+
+def test_chosen_responses_are_the_same_with_or_without_a_broadcast(spark, monkeypatch):
+    payloads = payload_frame(spark)
+    chosen = spark.createDataFrame([(1,), (3,), (8,), (99,)], "payload_id bigint")
+    broadcast = sorted(r.payload_id for r in ops.select_responses(payloads, chosen).collect())
+    monkeypatch.setattr(ops, "MAX_BROADCAST_IDS", 0)
+    shuffled = sorted(r.payload_id for r in ops.select_responses(payloads, chosen).collect())
+    assert broadcast == shuffled == [1, 3, 8]
