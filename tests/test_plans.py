@@ -51,3 +51,13 @@ def test_sales_scan_reads_only_needed_columns_and_pushes_the_status_filter(spark
 
 def test_top_products_merges_per_task_top_k(spark):
     assert "TakeOrderedAndProject" in plan_of(reports.top_products_by_revenue(spark, data_dir("sf0.01")))
+
+
+def test_chosen_responses_are_selected_with_a_broadcast_join(spark):
+    from ledgerlake.operators.payloads import latest_per_batch, select_responses
+    from ledgerlake.sources.tables import read_table
+
+    payloads = read_table(spark, data_dir("sf0.01"), "feed_payloads")
+    chosen = latest_per_batch(payloads.select("payload_id", "feed_id", "requested_for", "fetched_at"))
+    plan = plan_of(select_responses(payloads, chosen))
+    assert "BroadcastHashJoin" in plan or "BroadcastExchange" in plan
