@@ -35,19 +35,22 @@ SCHEMA = (
 )
 
 
-def suffix_ranks(codes: np.ndarray, owner: np.ndarray, stop: np.ndarray) -> tuple[np.ndarray, dict[int, np.ndarray]]:
+def suffix_ranks(
+    codes: np.ndarray, owner: np.ndarray, stop: np.ndarray, apart: bool = True
+) -> tuple[np.ndarray, dict[int, np.ndarray]]:
     """Order the suffixes of all texts by prefix doubling.
 
     ``codes`` numbers the words, ``owner`` the text of each and ``stop`` its text's end.
     Returns each suffix's place in the order, and for widths 1, 2, 4, ... the ranks by the
-    first ``width`` words: equal ranks mean equal words in the same text.  Only suffixes
+    first ``width`` words: equal ranks mean equal words, in the same text if ``apart``.  Only suffixes
     that still share their rank are sorted again, so texts without repeats cost little
     more than one sort.  Takes memory for one array per doubling, i.e. about
     log2(longest repeat) of them.
     """
     n = len(codes)
     everyone = np.arange(n)
-    key = owner * (codes.max(initial=0) + 1) + codes
+    key = owner * (codes.max(initial=0) + 1) + codes if apart else codes
+    texts = owner.max(initial=0) + 1  # each text ends with a mark of its own
     order = np.argsort(key)
     new = np.ones(n, bool)
     new[1:] = key[order][1:] != key[order][:-1]
@@ -59,9 +62,9 @@ def suffix_ranks(codes: np.ndarray, owner: np.ndarray, stop: np.ndarray) -> tupl
     active, width = order[shared], 1
     while len(active):
         after = active + width
-        second = np.where(after < stop[active], rank[np.minimum(after, n - 1)] + 1, 0)
+        second = np.where(after < stop[active], rank[np.minimum(after, n - 1)] + texts, owner[active])
         old = rank[active]
-        by = np.argsort(old * (n + 1) + second)
+        by = np.argsort(old * (n + texts) + second)
         active, old, second = active[by], old[by], second[by]
         place = np.arange(len(active))
         opens = np.ones(len(active), bool)
