@@ -51,14 +51,20 @@ FIELD_SQL_TYPES = {
 }
 
 
+END_MARKER = "end of the response body"
+
+
 def parse_elements(body="body") -> Column:
     """Parse a body into an array of field maps; null unless it is a JSON array of objects.
 
-    The parser stops at the end of the first complete value, so the body must also end with
-    the array's closing bracket (white space aside).
+    The parser stops at the end of the first complete value, so the body is also parsed as
+    the first element of an outer array that ends in a marker.  The outer array has exactly
+    these two elements only if the body is one complete value.
     """
     b = F.col(body) if isinstance(body, str) else body
-    return F.when(b.rlike(r"\]\s*\z"), F.from_json(b, ELEMENTS_TYPE, STRICT_JSON))
+    outer = F.from_json(F.concat(F.lit("["), b, F.lit(f',"{END_MARKER}"]')), "array<variant>", STRICT_JSON)
+    whole = (F.size(outer) == 2) & (F.try_variant_get(F.get(outer, F.lit(1)), "$", "string") == END_MARKER)
+    return F.when(b.rlike(r"\]\s*\z") & whole, F.from_json(b, ELEMENTS_TYPE, STRICT_JSON))
 
 
 def field_value(element: Column, field: str) -> Column:
@@ -95,13 +101,14 @@ def element_field_ok(element: Column, field: str) -> Column:
 def elements_well_typed(elements: Column) -> Column:
     """True when every element's sale fields have their declared JSON types.
 
-    ``[]`` is well typed; a null array (a body that did not parse) gives null.
+    ``[]`` is well typed, a null element is not; a null array (a body that did not parse)
+    gives null.
     """
 
     def ok(e: Column) -> Column:
         checks = [element_field_ok(e, f) for f in SALE_FIELDS]
-        out = checks[0]
-        for c in checks[1:]:
+        out = e.isNotNull()
+        for c in checks:
             out = out & c
         return out
 

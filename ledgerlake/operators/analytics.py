@@ -164,8 +164,10 @@ def monthly_revenue_growth(facts: DataFrame) -> DataFrame:
         .groupBy(F.trunc("sale_day", "month").alias("month"))
         .agg(F.count(F.lit(1)).alias("n_sales"), F.sum("revenue").alias("revenue"))
     )
-    prev = monthly.select(F.add_months("month", 1).alias("month"), F.col("revenue").alias("prev_revenue"))
-    out = monthly.join(prev, "month", "left")
+    # One row per month: the window without a partition orders a handful of rows.
+    before = F.lag(F.struct("month", "revenue")).over(Window.orderBy("month"))
+    adjacent = F.add_months("before.month", 1) == F.col("month")
+    out = monthly.withColumn("before", before).withColumn("prev_revenue", F.when(adjacent, F.col("before.revenue")))
     growth = F.when(F.col("prev_revenue").isNotNull() & (F.col("prev_revenue") != 0), F.col("revenue") / F.col("prev_revenue") - 1)
     return out.select("month", "n_sales", "revenue", "prev_revenue", growth.alias("growth"))
 

@@ -51,10 +51,10 @@ def heavy_hitter_products(facts: DataFrame, threshold: float = 0.01) -> DataFram
     """Products with at least ``threshold`` of all sales, with their share.
 
     Counting per product is a partial aggregation whose output is one row per product, so the
-    shares are exact at no more cost than a sketch; the total comes from a scalar subquery.
+    shares are exact at no more cost than a sketch; the total is the sum of those counts.
     """
     sales = facts.where(F.col("product_id").isNotNull())
     counts = sales.groupBy("product_id").agg(F.count(F.lit(1)).alias("n"))
-    total = sales.select(F.count(F.lit(1))).scalar()
+    total = counts.select(F.sum("n")).scalar()
     share = F.col("n") / total
     return counts.select("product_id", share.alias("approx_share")).where(F.col("approx_share") >= threshold)

@@ -93,8 +93,12 @@ def loaded_day_duplicates(target: DataFrame) -> DataFrame:
 
 
 def _row_hashes(fields: list) -> tuple:
-    """Two independent 64-bit hashes of a row's fields (nulls hash distinctly from values)."""
-    cols = [F.col(f) for f in fields]
+    """Two independent 64-bit hashes of a row's fields.
+
+    Spark's hash skips nulls, so which fields are null is hashed too: a value never counts
+    the same in another field's place.
+    """
+    cols = [F.col(f) for f in fields] + [F.col(f).isNull() for f in fields]
     h1 = F.xxhash64(F.lit("ledgerlake-a"), *cols)
     h2 = F.xxhash64(F.lit("ledgerlake-b"), *cols)
     return h1, h2

@@ -100,7 +100,7 @@ def explode_payloads(payloads: DataFrame, keep: tuple = ("payload_id", "feed_id"
     """
     parsed = with_elements(payloads)
     ok = elements_well_typed(F.col("elements"))
-    message = F.concat(F.lit("payload "), F.col("payload_id").cast("string"), F.lit(" is not a well-typed JSON array of objects"))
+    message = F.concat(F.lit("payload "), F.coalesce(F.col("payload_id").cast("string"), F.lit("without an id")), F.lit(" is not a well-typed JSON array of objects"))
     guarded = parsed.withColumn(
         "elements",
         F.when(F.coalesce(ok, F.lit(False)), F.col("elements")).otherwise(

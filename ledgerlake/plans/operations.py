@@ -8,6 +8,8 @@
   days, sales and revenue, beside the product dimension.
 """
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -19,8 +21,11 @@ from ledgerlake.plans.sql_fragments import SALES
 from ledgerlake.sources.tables import read_table
 
 
-def daily_feed_status(spark: SparkSession, tables: str) -> DataFrame:
-    """Per active feed and day: the latest response's id and the outcome of the daily job.
+def daily_feed_status(
+    spark: SparkSession, tables: str, first_day: dt.date = HISTORY_FIRST_DAY, last_day: dt.date = HISTORY_LAST_DAY
+) -> DataFrame:
+    """Per active feed and day from ``first_day`` to ``last_day``: the latest response's id and
+    the outcome of the daily job.
 
     ``status`` is ``loaded`` when the latest response for the day decodes, else its failure
     reason (``http_<code>``, ``empty``, ``malformed``, ``type_mismatch``), or ``no_response``
@@ -28,9 +33,9 @@ def daily_feed_status(spark: SparkSession, tables: str) -> DataFrame:
     the latest response; only the chosen bodies are parsed.
     """
     feeds = read_table(spark, tables, "feeds").where(F.col("active"))
-    start = F.greatest(F.lit(HISTORY_FIRST_DAY), F.col("added_on"))
-    days = feeds.where(start <= F.lit(HISTORY_LAST_DAY)).select(
-        "feed_id", F.explode(F.sequence(start, F.lit(HISTORY_LAST_DAY), F.expr("interval 1 day"))).alias("day")
+    start = F.greatest(F.lit(first_day), F.col("added_on"))
+    days = feeds.where(start <= F.lit(last_day)).select(
+        "feed_id", F.explode(F.sequence(start, F.lit(last_day), F.expr("interval 1 day"))).alias("day")
     )
     payloads = read_table(spark, tables, "feed_payloads")
     chosen = latest_per_batch(payloads.select("payload_id", "feed_id", "requested_for", "fetched_at"))

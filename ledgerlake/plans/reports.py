@@ -128,11 +128,11 @@ HISTORY_FIRST_DAY = dt.date(2025, 7, 1)
 HISTORY_LAST_DAY = dt.date(2025, 12, 31)
 
 
-def missing_batch_days(spark: SparkSession, tables: str) -> DataFrame:
-    """Days of the history on which an active feed delivered no inbox file."""
-    return audits.missing_batch_days(
-        read_table(spark, tables, "feeds"), _files(spark, tables), HISTORY_FIRST_DAY, HISTORY_LAST_DAY
-    )
+def missing_batch_days(
+    spark: SparkSession, tables: str, first_day: dt.date = HISTORY_FIRST_DAY, last_day: dt.date = HISTORY_LAST_DAY
+) -> DataFrame:
+    """Days from ``first_day`` to ``last_day`` on which an active feed delivered no inbox file."""
+    return audits.missing_batch_days(read_table(spark, tables, "feeds"), _files(spark, tables), first_day, last_day)
 
 
 def feed_delivery_lag(spark: SparkSession, tables: str) -> DataFrame:

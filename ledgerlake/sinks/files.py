@@ -5,7 +5,8 @@ null and splits values at embedded newlines).  ``LOSSLESS_CSV`` turns those beha
 so that a frame written and read back with the same schema is unchanged.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 # Options under which CSV round-trips every value: nulls as \N (so empty text stays
@@ -36,18 +37,31 @@ LOSSLESS_CSV_READ = {
 }
 
 
+def _map_text(df: DataFrame, change) -> DataFrame:
+    text = [f.name for f in df.schema.fields if isinstance(f.dataType, T.StringType)]
+    return df.withColumns({name: change(df[name]) for name in text}) if text else df
+
+
+def _escape_null_mark(value: Column) -> Column:
+    r"""Text that reads \N, or that with more backslashes, gets one more: only null is \N."""
+    return F.when(value.rlike(r"\A\\+N\z"), F.concat(F.lit("\\"), value)).otherwise(value)
+
+
+def _restore_null_mark(value: Column) -> Column:
+    return F.when(value.rlike(r"\A\\{2,}N\z"), F.substring(value, 2, 2**31 - 1)).otherwise(value)
+
+
 def write_csv(df: DataFrame, path: str, mode: str = "overwrite", lossless: bool = True) -> None:
     """Write ``df`` as CSV with a header line in every file.
 
     ``mode="overwrite"`` replaces the folder's previous contents.  ``lossless=False`` uses
     Spark's defaults, as a plain ``df.write.csv(header=True)`` would.
     """
-    writer = df.write.mode(mode)
     if lossless:
-        writer = writer.options(**LOSSLESS_CSV)
+        writer = _map_text(df, _escape_null_mark).write.options(**LOSSLESS_CSV)
     else:
-        writer = writer.option("header", "true")
-    writer.csv(path)
+        writer = df.write.option("header", "true")
+    writer.mode(mode).csv(path)
 
 
 def read_csv(spark: SparkSession, path: str, schema: T.StructType | None = None, lossless: bool = True) -> DataFrame:
@@ -63,7 +77,8 @@ def read_csv(spark: SparkSession, path: str, schema: T.StructType | None = None,
         reader = reader.option("header", "true")
     if schema is not None:
         reader = reader.schema(schema)
-    return reader.csv(path)
+    staged = reader.csv(path)
+    return _map_text(staged, _restore_null_mark) if lossless else staged
 
 
 def replace_partitions(df: DataFrame, path: str, partition_cols: list) -> None:
