@@ -1,36 +1,31 @@
 """A sales table keyed by batch, where each successful response replaces its batch.
 
-The table is Parquet partitioned by ``feed_id`` and ``batch_date``.  Every batch partition
-holds one header row (``row_kind = 'batch'``) naming the response it was built from, next to
-the sale rows (``row_kind = 'sale'``).  Because a partition is never empty, replacing a
-batch is always one dynamic partition overwrite, even when the new response holds no kept
-sales (``[]`` or only cancelled ones); and because the header records ``fetched_at``, a
-response older than the one already applied is skipped, so replaying all responses again,
-in any grouping, leaves the table unchanged.
+Each application of responses is one load (``ledgerlake.sinks.loads``), with rows partitioned by
+``feed_id`` and ``batch_date``.  Replacing batches takes effect at once and touches no other
+batch, also when a new response holds no kept sales.  The table remembers the response behind
+every batch and skips older ones, so applying all responses again, in any grouping, leaves it
+unchanged.
 """
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from ledgerlake.operators.payloads import classify_payloads, explode_sales
+from ledgerlake.operators.payloads import classify_payloads, explode_sales, select_responses
 from ledgerlake.operators.transforms import clean_sales
 from ledgerlake.schemas import CLEAN_SCHEMA
-from ledgerlake.sinks.files import replace_partitions
-from ledgerlake.sources.tables import read_if_exists
+from ledgerlake.sinks.loads import add_load, read_latest, read_settled
 
 KEY = ["feed_id", "batch_date"]
 
-TABLE_SCHEMA = T.StructType(
-    [
-        T.StructField("row_kind", T.StringType()),
-        T.StructField("payload_id", T.LongType()),
-        T.StructField("fetched_at", T.TimestampNTZType()),
-    ]
-    + CLEAN_SCHEMA.fields
-    + [T.StructField("feed_id", T.LongType()), T.StructField("batch_date", T.DateType())]
+KEY_SCHEMA = T.StructType([T.StructField("feed_id", T.LongType()), T.StructField("batch_date", T.DateType())])
+
+APPLIED_SCHEMA = T.StructType(
+    KEY_SCHEMA.fields + [T.StructField("fetched_at", T.TimestampNTZType()), T.StructField("payload_id", T.LongType())]
 )
 
+TABLE_SCHEMA = T.StructType([T.StructField("payload_id", T.LongType())] + CLEAN_SCHEMA.fields + KEY_SCHEMA.fields)
+
 
 def apply_responses(spark: SparkSession, payloads: DataFrame, root: str) -> None:
     """Apply fetched responses to the table at ``root``.
@@ -40,43 +35,20 @@ def apply_responses(spark: SparkSession, payloads: DataFrame, root: str) -> None
     nothing.  Successful means HTTP 200 and a body that is a JSON array of objects with
     well-typed values; ``[]`` is successful and empties its batch.
     """
-    classified = classify_payloads(payloads).where(F.col("reason").isNull())
-    meta = classified.select("payload_id", "feed_id", F.col("requested_for").alias("batch_date"), "fetched_at")
-    best = F.max(F.struct("fetched_at", "payload_id")).alias("best")
-    winners = meta.groupBy(*KEY).agg(best).select(*KEY, F.col("best.fetched_at").alias("fetched_at"), F.col("best.payload_id").alias("payload_id"))
-
-    current = read_if_exists(spark, root, TABLE_SCHEMA)
-    if current is not None:
-        applied = current.where(F.col("row_kind") == "batch").select(
-            *KEY, F.struct("fetched_at", "payload_id").alias("applied")
-        )
-        newer = winners.join(applied, KEY, "left").where(
-            F.col("applied").isNull() | (F.struct("fetched_at", "payload_id") > F.col("applied"))
-        )
-        # Cut the lineage to the table before overwriting its partitions: the comparison
-        # reads the table, and the write must not depend on files it replaces.
-        winners = newer.drop("applied").checkpoint()
+    usable = classify_payloads(payloads).where(F.col("reason").isNull())
+    version = F.struct(F.col("fetched_at").cast("timestamp_ntz").alias("fetched_at"), "payload_id")
+    newest = usable.groupBy("feed_id", F.col("requested_for").alias("batch_date")).agg(F.max(version).alias("newest"))
+    applied = read_settled(spark, root, APPLIED_SCHEMA).groupBy(*KEY).agg(F.max(F.struct("fetched_at", "payload_id")).alias("applied"))
+    newer = newest.join(applied, KEY, "left").where(F.col("applied").isNull() | (F.col("newest") > F.col("applied")))
+    # One row per batch, fixed here: the choice reads the table that the load changes.
+    winners = newer.select(*KEY, "newest.fetched_at", "newest.payload_id").checkpoint()
 
-    chosen = classified.join(winners.select("payload_id"), "payload_id", "left_semi")
-    sales = explode_sales(chosen, keep=("feed_id", "requested_for", "payload_id", "fetched_at"))
-    cleaned = clean_sales(
-        sales.withColumnRenamed("requested_for", "batch_date"), keep=("feed_id", "batch_date", "payload_id", "fetched_at")
-    )
-    sale_rows = cleaned.select(F.lit("sale").alias("row_kind"), "payload_id", "fetched_at", *CLEAN_SCHEMA.names, *KEY)
-    header_rows = winners.select(
-        F.lit("batch").alias("row_kind"),
-        "payload_id",
-        F.col("fetched_at").cast("timestamp_ntz").alias("fetched_at"),
-        *[F.lit(None).cast(f.dataType).alias(f.name) for f in CLEAN_SCHEMA.fields],
-        *KEY,
-    )
-    # Rebalance clusters rows by batch; adaptive execution splits a batch holding many rows
-    # over several tasks, and dynamic overwrite replaces the batch with all of their files.
-    rows = header_rows.unionByName(sale_rows).hint("rebalance", *KEY)
-    replace_partitions(rows, root, KEY)
+    chosen = classify_payloads(select_responses(payloads, winners)).withColumnRenamed("requested_for", "batch_date")
+    cleaned = clean_sales(explode_sales(chosen, keep=(*KEY, "payload_id")), keep=(*KEY, "payload_id"))
+    # Rebalance clusters rows by batch; adaptive execution splits a batch holding many rows.
+    add_load(cleaned.select(*TABLE_SCHEMA.names).hint("rebalance", *KEY), winners, root, KEY)
 
 
 def read_batch_table(spark: SparkSession, root: str) -> DataFrame:
     """The table's sales: ``feed_id, batch_date, payload_id`` and the cleaned sale columns."""
-    table = spark.read.schema(TABLE_SCHEMA).parquet(root)
-    return table.where(F.col("row_kind") == "sale").select(*KEY, "payload_id", *CLEAN_SCHEMA.names)
+    return read_latest(spark, root, TABLE_SCHEMA, KEY_SCHEMA).select(*KEY, "payload_id", *CLEAN_SCHEMA.names)
