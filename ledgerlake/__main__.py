@@ -10,9 +10,9 @@ the output folder.  ``--list`` prints the available jobs.
 import argparse
 import sys
 
-from ledgerlake.plans import ingest, monitoring, operations, payloads, reports, sales, tables
+from ledgerlake.plans import corrections, history, ingest, monitoring, operations, payloads, reports, sales, tables
 
-MODULES = (sales, reports, payloads, tables, ingest, monitoring, operations)
+MODULES = (sales, reports, payloads, tables, ingest, monitoring, operations, corrections, history)
 
 
 def available_jobs() -> dict:

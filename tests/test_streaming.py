@@ -88,6 +88,15 @@ def test_hourly_revenue_follows_the_watermark_rule(spark, scratch):
     assert report["dropped_late"] == dropped and dropped == 2
 
 
+def test_late_sales_are_counted_across_restarts(spark, scratch):
+    root = f"{scratch}/in"
+    build_inbox(root, FILES[:2])
+    inbox.run_hourly_revenue(spark, root, f"{scratch}/hourly", f"{scratch}/ckpt")
+    build_inbox(root, FILES)
+    report = inbox.run_hourly_revenue(spark, root, f"{scratch}/hourly", f"{scratch}/ckpt")
+    assert report["dropped_late"] == simulate_hourly(FILES)[1]
+
+
 def test_payload_stream_diverts_bad_bodies(spark, scratch):
     rows = [
         (1, 10, "u", dt.date(2025, 7, 1), dt.datetime(2025, 7, 2, 1), 200, json.dumps([sale("10:00:00"), sale("11:00:00", status="cancelled")])),
