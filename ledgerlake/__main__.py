@@ -5,9 +5,17 @@
 or, with a local session, ``python -m ledgerlake <job> <tables folder> <output folder>``.
 The output is written as Parquet (``--format`` chooses another file format) and replaces
 the output folder.  ``--list`` prints the available jobs.
+
+    python -m ledgerlake daily /data/tables/feeds.parquet /lake/landing jdbc:postgresql://db/sales --day 2025-07-01
+
+runs the daily pipeline: it requests each active feed, cleans the sales and appends them to the
+target, a Parquet folder or a database.  The database's password is read from the environment
+variable ``LEDGERLAKE_DB_PASSWORD``.
 """
 
 import argparse
+import datetime as dt
+import os
 import sys
 
 from ledgerlake.plans import corrections, history, ingest, monitoring, operations, payloads, reports, sales, tables
@@ -30,7 +38,41 @@ def available_jobs() -> dict:
     return jobs
 
 
+def run_daily(argv: list) -> int:
+    parser = argparse.ArgumentParser(prog="ledgerlake daily", description="Run the daily pipeline.")
+    parser.add_argument("feeds", help="Parquet table of feeds: feed_id, url, active")
+    parser.add_argument("landing", help="folder of the raw responses")
+    parser.add_argument("target", help="Parquet folder or JDBC URL to append to")
+    parser.add_argument("--day", type=dt.date.fromisoformat, default=None, help="day to request (default yesterday)")
+    parser.add_argument("--staging", help="CSV staging folder, replaced by this run")
+    parser.add_argument("--table", default="sales", help="database table (default sales)")
+    parser.add_argument("--user", help="database user")
+    parser.add_argument("--driver", help="class name of the database's JDBC driver")
+    args = parser.parse_args(argv)
+
+    from pyspark.sql import SparkSession
+
+    from ledgerlake.plans.pipeline import run_pipeline
+
+    spark = SparkSession.builder.appName("ledgerlake-daily").getOrCreate()
+    given = {"user": args.user, "password": os.environ.get("LEDGERLAKE_DB_PASSWORD"), "driver": args.driver}
+    run_pipeline(
+        spark,
+        spark.read.parquet(args.feeds),
+        args.day or dt.date.today() - dt.timedelta(days=1),
+        args.landing,
+        args.target,
+        staging=args.staging,
+        table=args.table,
+        properties={name: value for name, value in given.items() if value is not None},
+    )
+    return 0
+
+
 def main(argv=None) -> int:
+    argv = sys.argv[1:] if argv is None else argv
+    if argv[:1] == ["daily"]:
+        return run_daily(argv[1:])
     parser = argparse.ArgumentParser(prog="ledgerlake", description="Run a ledgerlake job.")
     parser.add_argument("job", nargs="?", help="job name")
     parser.add_argument("tables", nargs="?", help="folder holding <table>.parquet files")
