@@ -87,6 +87,12 @@ def test_a_shared_passage_stays_in_one_document(spark):
     assert all(found[i]["text"] == rows[i][1] and found[i]["n_words_removed"] == 0 for i in (0, *range(5, 12)))
     assert all(found[i]["n_words_removed"] == 60 for i in range(1, 5))
 
+    # Ids of any size work; which of the copies stays is then open.
+    wide = docs.withColumn("doc_id", (F.col("doc_id") - 6) * F.lit(2**59 + 1))
+    found = {r["doc_id"] // (2**59 + 1) + 6: r for r in passages.remove_passages(wide).collect()}
+    assert sorted(found) == list(range(12)) and sum(passage in found[i]["text"] for i in range(5)) == 1
+    assert all(found[i]["text"] == rows[i][1] and found[i]["n_words_removed"] == 0 for i in range(5, 12))
+
 
 def test_shards_are_even_and_stable(spark):
     names = [f"s{i}" for i in range(20)]
