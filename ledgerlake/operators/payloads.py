@@ -37,12 +37,13 @@ def spread_for_parsing(payloads: DataFrame) -> DataFrame:
     """Spread responses over the cluster before their bodies are parsed.
 
     Parsing a body of up to a megabyte is the heaviest per-row work in these jobs.  A table
-    read as fewer splits than the cluster has cores (a small table in one row group) is
-    hash-partitioned by ``payload_id`` so every core parses; a large table already arrives in
-    many splits and is left alone, so no shuffle of raw bodies is added at scale.
+    of fewer files than the cluster has cores is hash-partitioned by ``payload_id`` so every
+    core parses; a large table already arrives in many splits and is left alone, so no shuffle
+    of raw bodies is added at scale.  The files are known from planning: looking at them starts
+    no job, whatever ``payloads`` was joined with.  Rows that come from no file stay where they are.
     """
     cores = payloads.sparkSession.sparkContext.defaultParallelism
-    if payloads.rdd.getNumPartitions() < cores:
+    if 0 < len(payloads.inputFiles()) < cores:
         return payloads.repartition(cores, "payload_id")
     return payloads
 
@@ -132,6 +133,18 @@ def select_responses(payloads: DataFrame, chosen: DataFrame) -> DataFrame:
     return payloads.join(ids, "payload_id", "left_semi")
 
 
+def select_equal(payloads: DataFrame, chosen: DataFrame) -> DataFrame:
+    """The responses that equal a row of ``chosen`` in all its columns; nulls are equal.
+
+    Like ``select_responses`` for responses known by other columns than their id.
+    """
+    wanted = chosen.toDF(*[f"wanted_{c}" for c in chosen.columns])
+    if wanted.count() <= MAX_BROADCAST_IDS:
+        wanted = F.broadcast(wanted)
+    same = [F.col(c).eqNullSafe(F.col(f"wanted_{c}")) for c in chosen.columns]
+    return payloads.join(wanted, same, "left_semi")
+
+
 def decode_chosen(payloads: DataFrame, chosen: DataFrame, keep: tuple) -> tuple:
     """Decode the ``chosen`` responses (by payload id) into (sale rows, failures, parsed).
 
@@ -222,11 +235,15 @@ def payload_summary(payloads: DataFrame) -> DataFrame:
 def refetch_consistency(payloads: DataFrame) -> DataFrame:
     """For batches with two or more usable fetches: element counts and whether they agree.
 
+    Only bodies of batches with two or more successful fetches are parsed.
     Each response gets an order-free fingerprint of its multiset of elements (two 64-bit
     hashes of each canonical element, summed as decimals), computed in place on its array.
     Responses agree when their counts and fingerprints are equal.
     """
-    parsed = with_elements(payloads.where(F.col("http_status") == 200)).where(F.col("elements").isNotNull())
+    successful = payloads.where(F.col("http_status") == 200)
+    fetches = successful.groupBy(*BATCH_KEY).agg(F.count(F.lit(1)).alias("n"))
+    refetched = select_equal(successful, fetches.where(F.col("n") > 1).select(*BATCH_KEY))
+    parsed = with_elements(refetched).where(F.col("elements").isNotNull())
     canon = F.transform("elements", canonical_element)
 
     def fp(seed: str):

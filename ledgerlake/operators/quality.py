@@ -5,12 +5,14 @@ nothing upstream enforces either.  These operators make the breaks visible witho
 dropping rows: tagging, routing to a quarantine, and profiling.
 """
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from ledgerlake.functions.contract import DEFAULT_CONTRACT, FeedContract, violations
 from ledgerlake.functions.status import CANCELLED, kept_status
-from ledgerlake.operators.transforms import clean_sales
+from ledgerlake.operators.transforms import with_datetime, with_revenue
+from ledgerlake.schemas import CLEAN_COLUMNS, CLEAN_SCHEMA, INBOX_SCHEMA
 
 
 def check_contract(df: DataFrame, contract: FeedContract = DEFAULT_CONTRACT, name: str = "violations") -> DataFrame:
@@ -18,17 +20,33 @@ def check_contract(df: DataFrame, contract: FeedContract = DEFAULT_CONTRACT, nam
     return df.withColumn(name, violations(contract))
 
 
-def quarantine_split(df: DataFrame, contract: FeedContract = DEFAULT_CONTRACT) -> tuple:
-    """Split records into (cleaned valid sales, quarantined records with ``reasons``).
+def write_routed(df: DataFrame, root: str, contract: FeedContract = DEFAULT_CONTRACT) -> None:
+    """Write inbox records that break the contract to the quarantine and the rest, cleaned, to
+    the sales, in one pass over ``df``.
 
-    Every input row lands on exactly one side, so valid plus quarantined rows equal the
-    input, duplicates included.  The valid side goes through the sales transform.
+    Each is a Parquet folder of its own under ``root``, which is replaced.  Every input row goes
+    to exactly one side, duplicates included; valid cancelled sales are then left out.
     """
-    tagged = check_contract(df, contract, name="reasons")
-    bad = tagged.where(F.size("reasons") > 0)
-    good = tagged.where(F.size("reasons") == 0).drop("reasons")
-    keep = ("file_name",) if "file_name" in df.columns else ()
-    return clean_sales(good, keep=keep), bad
+    broken = F.size("reasons") > 0
+    tagged = check_contract(df, contract, name="reasons").withColumn("routed_to", F.when(broken, "quarantine").otherwise("sales"))
+    routed = tagged.where(broken | kept_status("status", CANCELLED, False))
+    with_datetime(with_revenue(routed)).write.mode("overwrite").partitionBy("routed_to").parquet(root)
+
+
+def _read_routed(spark: SparkSession, root: str, side: str) -> DataFrame:
+    schema = T.StructType(INBOX_SCHEMA.fields + CLEAN_SCHEMA.fields[-2:])
+    schema = schema.add("reasons", T.ArrayType(T.StringType())).add("routed_to", T.StringType())
+    return spark.read.schema(schema).parquet(root).where(F.col("routed_to") == side)
+
+
+def read_quarantine(spark: SparkSession, root: str) -> DataFrame:
+    """The quarantined records written by ``write_routed``, unchanged, with their ``reasons``."""
+    return _read_routed(spark, root, "quarantine").select(*INBOX_SCHEMA.names, "reasons")
+
+
+def read_valid_sales(spark: SparkSession, root: str) -> DataFrame:
+    """The cleaned sales written by ``write_routed``, with their ``file_name``."""
+    return _read_routed(spark, root, "sales").select("file_name", *CLEAN_COLUMNS)
 
 
 def find_conflicts(df: DataFrame, key: str = "product_id", attributes: tuple = ("category", "price")) -> DataFrame:

@@ -30,7 +30,7 @@ def daily_feed_status(
     ``status`` is ``loaded`` when the latest response for the day decodes, else its failure
     reason (``http_<code>``, ``empty``, ``malformed``, ``type_mismatch``), or ``no_response``
     when the feed has no response for the day.  Only response metadata is aggregated to pick
-    the latest response; only the chosen bodies are parsed.
+    the latest response; only the chosen bodies of active feeds are parsed.
     """
     feeds = read_table(spark, tables, "feeds").where(F.col("active"))
     start = F.greatest(F.lit(first_day), F.col("added_on"))
@@ -38,7 +38,8 @@ def daily_feed_status(
         "feed_id", F.explode(F.sequence(start, F.lit(last_day), F.expr("interval 1 day"))).alias("day")
     )
     payloads = read_table(spark, tables, "feed_payloads")
-    chosen = latest_per_batch(payloads.select("payload_id", "feed_id", "requested_for", "fetched_at"))
+    wanted = payloads.where(F.col("requested_for").between(first_day, last_day)).join(feeds, "feed_id", "left_semi")
+    chosen = latest_per_batch(wanted.select("payload_id", "feed_id", "requested_for", "fetched_at"))
     picked = classify_payloads(select_responses(payloads, chosen))
     outcome = picked.select(
         "feed_id",
