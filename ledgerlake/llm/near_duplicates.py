@@ -30,7 +30,7 @@ ROWS = 6
 #: Shingles of a family that are compared at once; larger families are cut into blocks.
 BLOCK_SHINGLES = 1 << 20
 
-SKETCH_SCHEMA = "doc_id long, copies_key string, n_shingles long, bands array<long>"
+SKETCH_SCHEMA = "row long, doc_id long, copies_key string, n_shingles long, bands array<long>"
 
 
 def sketch(docs: DataFrame, shingle_words: int) -> DataFrame:
@@ -60,21 +60,21 @@ def sketch(docs: DataFrame, shingle_words: int) -> DataFrame:
             ends = np.concatenate([[0], np.cumsum(np.where(sizes > 0, BANDS, 0))]).astype(np.int32)
             bands = pa.ListArray.from_arrays(pa.array(ends), pa.array(keys.T.reshape(-1).view(np.int64)))
             yield pa.RecordBatch.from_arrays(
-                [batch.column("doc_id"), pa.array(copies, pa.string()), pa.array(sizes), bands],
-                ["doc_id", "copies_key", "n_shingles", "bands"],
+                [batch.column("row"), batch.column("doc_id"), pa.array(copies, pa.string()), pa.array(sizes), bands],
+                ["row", "doc_id", "copies_key", "n_shingles", "bands"],
             )
 
-    return docs.select("doc_id", "text").mapInArrow(rows, SKETCH_SCHEMA)
+    return docs.select("row", "doc_id", "text").mapInArrow(rows, SKETCH_SCHEMA)
 
 
 def families(representatives: DataFrame) -> DataFrame:
-    """``doc_id`` and ``family`` of the representatives that share a band key with another."""
-    keyed = representatives.select("doc_id", F.explode("bands").alias("key"))
-    shared = keyed.groupBy("key").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last"))
-    collisions = keyed.join(shared.where("first < last").select("key", "first"), "key").where("doc_id > first")
-    member = connected_components(collisions.select("doc_id", "first"))
+    """``row`` and ``family`` of the representatives that share a band key with another."""
+    keyed = representatives.select("row", F.explode("bands").alias("key"))
+    shared = keyed.groupBy("key").agg(F.min("row").alias("first"), F.max("row").alias("last"))
+    collisions = keyed.join(shared.where("first < last").select("key", "first"), "key").where("row > first")
+    member = connected_components(collisions.select("row", "first"))
     roots = member.select(F.col("component").alias("node"), "component").distinct()
-    return member.union(roots).select(F.col("node").alias("doc_id"), F.col("component").alias("family"))
+    return member.union(roots).select(F.col("node").alias("row"), F.col("component").alias("family"))
 
 
 def link_similar(members: pa.Table, percent: int) -> pa.Table:
@@ -83,7 +83,7 @@ def link_similar(members: pa.Table, percent: int) -> pa.Table:
     A breadth-first search: each text found is compared, by its full set, with all texts
     not found yet; those similar to it are linked to it and searched from in turn.
     """
-    ids = members.column("doc_id").to_numpy()
+    ids = members.column("row").to_numpy()
     sets = members.column("shingles").combine_chunks()
     if isinstance(sets, pa.ChunkedArray):
         sets = sets.chunk(0)
@@ -115,12 +115,12 @@ def link_similar(members: pa.Table, percent: int) -> pa.Table:
 def verified_links(docs: DataFrame, family: DataFrame, shingle_words: int, percent: int) -> DataFrame:
     """Links (a, b) between similar representatives, as many as connect their groups.
 
-    ``family`` has ``doc_id, family, n_shingles``.  A family is cut into as many blocks as
+    ``family`` has ``row, family, n_shingles``.  A family is cut into as many blocks as
     its shingles need; every two blocks are a unit of their own, so a unit's memory is
     bounded and a large family is worked on by many tasks.
     """
     weight = family.groupBy("family").agg(F.ceil(F.sum("n_shingles") / BLOCK_SHINGLES).cast("int").alias("blocks"))
-    member = family.join(weight, "family").withColumn("block", F.pmod(F.xxhash64("doc_id"), "blocks").cast("int"))
+    member = family.join(weight, "family").withColumn("block", F.pmod(F.xxhash64("row"), "blocks").cast("int"))
 
     def rows(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in words.slices(batches):
@@ -129,16 +129,16 @@ def verified_links(docs: DataFrame, family: DataFrame, shingle_words: int, perce
             kept = batch.drop_columns(["text"])
             yield pa.RecordBatch.from_arrays([*kept.columns, shingles], [*kept.schema.names, "shingles"])
 
-    texts = docs.select("doc_id", "text").join(member.select("doc_id", "family", "blocks", "block"), "doc_id")
-    sets = texts.select("doc_id", "family", "blocks", "block", "text").mapInArrow(
-        rows, "doc_id long, family long, blocks int, block int, shingles array<long>"
+    texts = docs.select("row", "text").join(member.select("row", "family", "blocks", "block"), "row")
+    sets = texts.select("row", "family", "blocks", "block", "text").mapInArrow(
+        rows, "row long, family long, blocks int, block int, shingles array<long>"
     )
     # Blocks i and j meet in unit (i, j); a family of one block is the unit (0, 0).
     others = F.when(F.col("blocks") == 1, F.array(F.lit(0))).otherwise(
         F.filter(F.sequence(F.lit(0), F.col("blocks") - 1), lambda other: other != F.col("block"))
     )
     units = sets.withColumn("other", F.explode(others)).select(
-        "family", F.least("block", "other").alias("i"), F.greatest("block", "other").alias("j"), "doc_id", "shingles"
+        "family", F.least("block", "other").alias("i"), F.greatest("block", "other").alias("j"), "row", "shingles"
     )
 
     def link(unit: pa.Table) -> pa.Table:
@@ -147,6 +147,48 @@ def verified_links(docs: DataFrame, family: DataFrame, shingle_words: int, perce
     return units.groupBy("family", "i", "j").applyInArrow(link, "a long, b long")
 
 
+def number_rows(docs: DataFrame, work: str) -> DataFrame:
+    """Every row of ``docs`` as ``doc``, with a number of its own, ``row``.
+
+    They are written to ``work`` and read from there, since rows numbered again may get
+    other numbers.
+    """
+    numbered = docs.select(F.monotonically_increasing_id().alias("row"), F.struct(*docs.columns).alias("doc"))
+    numbered.write.parquet(work)
+    return docs.sparkSession.read.schema(numbered.schema).parquet(work)
+
+
+def group_rows(rows: DataFrame, work: str, shingle_words: int, percent: int) -> DataFrame:
+    """``near_duplicates`` of numbered rows, with their ``row``."""
+    docs = rows.select("row", F.col("doc.doc_id").cast("long").alias("doc_id"), F.col("doc.text").alias("text"))
+    sketch(docs, shingle_words).write.parquet(work)
+    sketches = rows.sparkSession.read.schema(SKETCH_SCHEMA).parquet(work)
+    # The row that stands for its copies: the smallest id, and null only if all are.
+    order = F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", "row")
+    copies = sketches.where("copies_key is not null").groupBy("copies_key")
+    first = copies.agg(F.min(order).alias("first"))
+    representatives = copies.agg(F.min_by(F.struct("row", "n_shingles", "bands"), order).alias("r")).select("r.*")
+
+    family = families(representatives)
+    family = family.join(sketches.select("row", "n_shingles"), "row")
+    component = connected_components(verified_links(docs, family, shingle_words, percent)).checkpoint()
+
+    # Components go by row number; of their members the one with the smallest id is kept.
+    linked = component.union(component.select(F.col("component").alias("node"), "component").distinct())
+    linked = linked.join(first, F.col("node") == F.col("first.row"))
+    kept = linked.groupBy("component").agg(F.min("first").alias("kept"))
+    linked = linked.join(kept, "component").select("copies_key", "kept")
+    grouped = first.join(linked, "copies_key", "left").select("copies_key", F.coalesce("kept", "first").alias("first"))
+    found = sketches.select("row", "doc_id", "copies_key", "n_shingles").join(grouped, "copies_key", "left")
+    return found.select(
+        "row",
+        "doc_id",
+        "n_shingles",
+        F.when(F.col("first").isNull(), F.col("doc_id")).otherwise(F.col("first.doc_id")).alias("component_id"),
+        F.coalesce(F.col("first.row") == F.col("row"), F.lit(True)).alias("kept"),
+    )
+
+
 def near_duplicates(docs: DataFrame, work: str, shingle_words: int = 5, percent: int = 80) -> DataFrame:
     """One row per document: ``doc_id, n_shingles, component_id, kept``.
 
@@ -155,34 +197,25 @@ def near_duplicates(docs: DataFrame, work: str, shingle_words: int = 5, percent:
     ``component_id`` is the smallest ``doc_id`` reachable through links, and ``kept`` is
     true for that document.
 
-    Reads ``doc_id``, which must be unique and not null, and ``text``.  Documents that are
-    null, empty or without words have no shingles and are linked with nothing; shorter ones
-    have their whole word sequence as their only shingle.  An empty table gives an empty
-    result.  ``work`` is a new folder for the sketches, which are made once.
+    Reads ``doc_id`` and ``text``.  Every row is a document of its own: rows that repeat an
+    id are linked only if their texts are alike, and one row of each group is kept.  One
+    without an id is kept only if its group has no id at all; the group's is then null.
+    Documents that are null, empty or without words have no shingles and are linked with
+    nothing; shorter ones have their whole word sequence as their only shingle.  An empty
+    table gives an empty result.  ``work`` is a new folder for the numbered rows and their
+    sketches, which are made once.
     """
-    docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
-    sketch(docs, shingle_words).write.parquet(work)
-    sketches = docs.sparkSession.read.schema(SKETCH_SCHEMA).parquet(work)
-    copies = sketches.where("copies_key is not null").groupBy("copies_key")
-    first = copies.agg(F.min("doc_id").alias("first"))
-    representatives = copies.agg(F.min_by(F.struct("doc_id", "n_shingles", "bands"), "doc_id").alias("r")).select("r.*")
-
-    family = families(representatives)
-    family = family.join(sketches.select("doc_id", "n_shingles"), "doc_id")
-    component = connected_components(verified_links(docs, family, shingle_words, percent))
-
-    grouped = first.join(component, F.col("first") == F.col("node"), "left")
-    grouped = grouped.select("copies_key", F.coalesce("component", "first").alias("group"))
-    found = sketches.select("doc_id", "copies_key", "n_shingles").join(grouped, "copies_key", "left")
-    found = found.select("doc_id", "n_shingles", F.coalesce("group", "doc_id").alias("component_id"))
-    return found.withColumn("kept", F.col("doc_id") == F.col("component_id"))
+    rows = number_rows(docs.select("doc_id", "text"), f"{work}/rows")
+    return group_rows(rows, f"{work}/sketches", shingle_words, percent).drop("row")
 
 
 def drop_near_duplicates(docs: DataFrame, work: str) -> DataFrame:
-    """``docs`` with one document of each group of near-duplicates, the one with the smallest
-    ``doc_id``, and all columns."""
-    kept = near_duplicates(docs, work).where("kept").select("doc_id")
-    return docs.join(kept, "doc_id", "left_semi").select(docs.columns)
+    """``docs`` with one row of each group of near-duplicates, the one with the smallest
+    ``doc_id``, and all columns.  Rows without an id and repeated ids are treated as in
+    ``near_duplicates``."""
+    rows = number_rows(docs, f"{work}/rows")
+    kept = group_rows(rows, f"{work}/sketches", 5, 80).where("kept").select("row")
+    return rows.join(kept, "row", "left_semi").select("doc.*")
 
 
 def document_near_duplicates(spark: SparkSession, tables: str) -> DataFrame:

@@ -55,6 +55,18 @@ def test_near_duplicates_equal_brute_force(spark, scratch, monkeypatch):
     assert near_duplicates.near_duplicates(docs.limit(0), f"{scratch}/none").count() == 0
 
 
+def test_rows_without_an_id_and_repeated_rows_are_documents_too(spark, scratch):
+    rng = random.Random(6)
+    a, b, c, d = (" ".join(words_of(rng, 60)) for _ in range(4))
+    rows = [(None, a, 1), (None, b, 2), (None, b, 3), (5, c, 4), (5, c, 5), (5, d, 6), (None, c + " more", 7), (None, None, 8)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, row int")
+    kept = near_duplicates.drop_near_duplicates(docs, f"{scratch}/kept").collect()
+    assert sorted((r["text"] or "", r["doc_id"]) for r in kept) == sorted([("", None), (a, None), (b, None), (c, 5), (d, 5)])
+    found = near_duplicates.near_duplicates(docs, f"{scratch}/groups").collect()
+    assert len(found) == 8 and sum(r["kept"] for r in found) == 5
+    assert sorted(r["component_id"] or 0 for r in found) == [0, 0, 0, 0, 5, 5, 5, 5]
+
+
 def test_similar_vectors_against_brute_force(spark, scratch, monkeypatch):
     monkeypatch.setattr(similar_vectors, "BLOCK", 16)  # so that buckets are cut into blocks
     rng = np.random.default_rng(3)
