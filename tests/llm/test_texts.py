@@ -106,7 +106,14 @@ PAGE = """<html><head><title>T</title><script>var a = "</article>";</script></he
 
 
 @pytest.mark.parametrize(("page", "text"), [(PAGE, "A&B One bold two three"), (None, ""), ("", ""), ("plain", "plain"),
-                                            ("<article><p>cut off</p></art", "cut off")])
+                                            ("<article><p>cut off</p></art", "cut off"),
+                                            ("<body class='has-sidebar search'><article>text</article></body>", "text"),
+                                            ("<article class='post comments-open share'>text</article>", "text"),
+                                            ("<div class=sidebar-right>x<article>text</article></div>", "text"),
+                                            ("<div id=banner><main>text</main></div>", "text"),
+                                            ("<article>text</article><div class=related><article>other</article></div>", "text"),
+                                            ("<p>text</p><div class=comments><article>me too</article></div>", "text"),
+                                            ("<article>text<article class=comment>me too</article></article>", "text")])
 def test_main_text_of_a_page(page, text):
     content, other = main_text.blocks_of(page or "")
     assert " ".join(content or other) == text
