@@ -106,6 +106,19 @@ def test_a_shared_passage_stays_in_one_document(spark):
     assert all(found[i]["text"] == rows[i][1] and found[i]["n_words_removed"] == 0 for i in range(5, 12))
 
 
+def test_only_copied_text_between_copied_sentences_goes(spark):
+    rng = random.Random(7)
+    first, last, *own = (" ".join(words_of(rng, 16)) + "." for _ in range(4))
+    lines = ["\n".join(" ".join(words_of(rng, 3)) for _ in range(n)) for n in (40, 40, 2, 2)]
+    rows = [(i, f"{own[i % 2]}\n{first}\n{lines[i]}\n{last}") for i in range(4)]
+    rows += [(4, f"x {rows[0][1]}"), (5, f"y {rows[2][1]}")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    found = {r["doc_id"]: r for r in passages.remove_passages(docs).collect()}
+    assert all(lines[i] in found[i]["text"] and first not in found[i]["text"] for i in (1, 2, 3))
+    assert found[1]["n_words_removed"] == 32
+    assert lines[0] not in found[4]["text"] and lines[2] not in found[5]["text"]
+
+
 def test_shards_are_even_and_stable(spark):
     names = [f"s{i}" for i in range(20)]
     before, after = placement.lookup_table(names, 5003), placement.lookup_table(names[:-1], 5003)
