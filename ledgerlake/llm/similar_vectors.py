@@ -21,7 +21,10 @@ from ledgerlake.sources.tables import read_table
 from ledgerlake.workspace import new_run_dir
 
 MIN_COSINE = 0.9
+#: Tables at least; more are used where these would find less than ``RECALL`` of the pairs at
+#: the threshold.
 TABLES = 10
+RECALL = 0.99
 #: Vectors of a bucket that are compared at once; larger buckets are cut into blocks.
 BLOCK = 1024
 #: About so many entries of small buckets, at most, are compared in one go.
@@ -43,6 +46,39 @@ def rotate(x: np.ndarray, signs: np.ndarray) -> np.ndarray:
     return x
 
 
+def nearest_axes(x: np.ndarray, signs: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The nearest and second-nearest signed axis of each row of ``x``, once rotated."""
+    y = rotate(x, signs)
+    top = np.argpartition(-np.abs(y), 1, axis=1)[:, :2]
+    value = np.take_along_axis(y, top, 1)
+    swap = np.abs(value[:, 1]) > np.abs(value[:, 0])
+    axis = 2 * top + (value < 0)
+    return np.where(swap, axis[:, 1], axis[:, 0]), np.where(swap, axis[:, 0], axis[:, 1])
+
+
+def tables_for(d: int, hashes: int, threshold: float) -> int:
+    """Tables that find ``RECALL`` of the pairs at the threshold, from how often one hash of
+    made-up pairs of ``d`` numbers agrees.
+
+    A table finds a pair if all its hashes agree, or all but one that nearly does.
+    """
+    size = 1 << max(1, (d - 1).bit_length())
+    rng = np.random.default_rng(13)
+    a, b = rng.normal(size=(2, 4096, d))
+    a /= np.linalg.norm(a, axis=1, keepdims=True)
+    b -= (a * b).sum(1, keepdims=True) * a
+    b /= np.maximum(np.linalg.norm(b, axis=1, keepdims=True), 1e-300)
+    b = threshold * a + math.sqrt(max(0.0, 1 - threshold**2)) * b
+    signs = rng.choice([-1.0, 1.0], (3, size))
+    (a1, a2), (b1, b2) = (nearest_axes(np.pad(x, ((0, 0), (0, size - d))), signs) for x in (a, b))
+    same = float(np.mean(a1 == b1))
+    nearly = float(np.mean((a1 != b1) & ((a1 == b2) | (a2 == b1) | (a2 == b2))))
+    found = same**hashes + hashes * same ** (hashes - 1) * nearly
+    if not 0 < found < 1:
+        return TABLES
+    return max(TABLES, math.ceil(math.log(1 - RECALL) / math.log1p(-found)))
+
+
 def bucket_keys(x: np.ndarray, hashes: int, tables: int = TABLES) -> np.ndarray:
     """For each row, its bucket in every table and the ``hashes`` buckets next to each."""
     n, d = x.shape
@@ -53,13 +89,7 @@ def bucket_keys(x: np.ndarray, hashes: int, tables: int = TABLES) -> np.ndarray:
     for table in range(tables):
         nearest, second = np.empty((2, n, hashes), np.uint64)
         for k in range(hashes):
-            y = rotate(x, rng.choice([-1.0, 1.0], (3, size)))
-            top = np.argpartition(-np.abs(y), 1, axis=1)[:, :2]
-            value = np.take_along_axis(y, top, 1)
-            swap = np.abs(value[:, 1]) > np.abs(value[:, 0])
-            axis = 2 * top + (value < 0)
-            nearest[:, k] = np.where(swap, axis[:, 1], axis[:, 0])
-            second[:, k] = np.where(swap, axis[:, 0], axis[:, 1])
+            nearest[:, k], second[:, k] = nearest_axes(x, rng.choice([-1.0, 1.0], (3, size)))
         for other in range(-1, hashes):
             key = np.full(n, (table << 20) + d, np.uint64)
             for k in range(hashes):
@@ -117,7 +147,7 @@ def similar_vectors(vectors: DataFrame, work: str, threshold: float = MIN_COSINE
     ``n_links`` is the number of other vectors found with a cosine of at least ``threshold``
     (in double precision), ``component_id`` the smallest ``vec_id`` reachable by links, and
     ``kept`` is true for that vector.  No pair below the threshold is linked; hashing misses
-    a small share of the pairs just above it.
+    about 1% of the pairs just above it at most, whatever the number of vectors.
 
     Reads ``vec_id``, which must be unique and not null, and ``embedding``, an array of
     numbers.  Vectors that are null, empty, zero or hold a null or non-finite number are
@@ -138,6 +168,7 @@ def similar_vectors(vectors: DataFrame, work: str, threshold: float = MIN_COSINE
     # Enough hashes that unrelated vectors rarely meet in a bucket.
     size = usable.agg(F.count("*"), F.max(F.size("embedding"))).first()
     hashes = max(1, math.ceil(math.log(size[0] + 1) / math.log(2 * (size[1] or 1) + 1)))
+    tables = tables_for(size[1] or 1, hashes, threshold)
 
     def rows(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -148,7 +179,7 @@ def similar_vectors(vectors: DataFrame, work: str, threshold: float = MIN_COSINE
                 x = some.column("vector").flatten().to_numpy().reshape(-1, d)
                 x = x / np.abs(x).max(1, keepdims=True)  # no overflow or underflow in the norm
                 x = x / np.linalg.norm(x, axis=1, keepdims=True)
-                keys = bucket_keys(x, hashes).view(np.int64)
+                keys = bucket_keys(x, hashes, tables).view(np.int64)
                 lists = [
                     pa.ListArray.from_arrays(pa.array(np.arange(len(a) + 1, dtype=np.int32) * a.shape[1]), pa.array(a.ravel()))
                     for a in (x, keys)
@@ -167,7 +198,7 @@ def similar_vectors(vectors: DataFrame, work: str, threshold: float = MIN_COSINE
     placed = placed.withColumn("block", F.pmod(F.xxhash64("vec_id"), "blocks").cast("int"))
     placed = placed.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
     # Small buckets are compared many at a time; each two blocks of a large one on their own.
-    small = math.ceil(size[0] * TABLES * (hashes + 1) / GROUP_ROWS) or 1
+    small = math.ceil(size[0] * tables * (hashes + 1) / GROUP_ROWS) or 1
     alone = F.col("blocks") > 1
     units = placed.join(hashed, "vec_id").select(
         F.when(alone, F.col("key")).otherwise(F.pmod(F.xxhash64("key"), F.lit(small))).alias("unit"),

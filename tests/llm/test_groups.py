@@ -84,6 +84,18 @@ def test_similar_vectors_against_brute_force(spark, scratch, monkeypatch):
     assert found[300]["component_id"] == found[301]["component_id"] == found[0]["component_id"]
 
 
+def test_pairs_at_the_threshold_are_found_in_tables_of_any_size():
+    rng = np.random.default_rng(8)
+    for d, hashes in ((64, 2), (64, 4), (200, 4), (384, 4)):
+        a, b = rng.normal(size=(2, 400, d))
+        a /= np.linalg.norm(a, axis=1, keepdims=True)
+        b -= (a * b).sum(1, keepdims=True) * a
+        b = 0.9 * a + 0.19**0.5 * b / np.linalg.norm(b, axis=1, keepdims=True)
+        tables = similar_vectors.tables_for(d, hashes, 0.9)
+        x, y = (similar_vectors.bucket_keys(v, hashes, tables) for v in (a, b))
+        assert np.mean([len(np.intersect1d(i, j)) > 0 for i, j in zip(x, y, strict=True)]) >= 0.97
+
+
 def test_a_shared_passage_stays_in_one_document(spark):
     rng = random.Random(4)
 
