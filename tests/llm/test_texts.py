@@ -119,7 +119,9 @@ def test_main_text_of_a_page(page, text):
     assert " ".join(content or other) == text
 
 
-def test_boilerplate_of_a_host_goes_where_markup_does_not_tell(spark, scratch):
+@pytest.mark.parametrize("together", [512, 1])
+def test_boilerplate_of_a_host_goes_where_markup_does_not_tell(spark, scratch, monkeypatch, together):
+    monkeypatch.setattr(main_text, "HOST_PAGES", together)
     menu = "home news sport weather money travel about contact"
     rows = [(i, f"http://h.example/{i}", f"<div>{menu}</div><div>story {i} {'x' * i}</div>") for i in range(1, 5)]
     found = main_text.main_text(spark.createDataFrame([*rows, (9, None, None)], "page_id long, url string, html string"), f"{scratch}/w")
