@@ -4,6 +4,7 @@ import hashlib
 import os
 import random
 import re
+import time
 import zlib
 from functools import lru_cache
 
@@ -119,6 +120,13 @@ def test_main_text_of_a_page(page, text):
     assert " ".join(content or other) == text
 
 
+@pytest.mark.parametrize("broken", ["<a ", "<! ", "<script ", "<a '", '<a "', "<!-- ", "<main><aside>", "</a "])
+def test_broken_markup_is_read_in_one_pass(broken):
+    started = time.process_time()
+    main_text.blocks_of(broken * (1_000_000 // len(broken)))
+    assert time.process_time() - started < 5  # scanning on from every tag would take hours
+
+
 @pytest.mark.parametrize("together", [512, 1])
 def test_boilerplate_of_a_host_goes_where_markup_does_not_tell(spark, scratch, monkeypatch, together):
     monkeypatch.setattr(main_text, "HOST_PAGES", together)
