@@ -3,6 +3,7 @@
 import random
 
 import numpy as np
+import pytest
 from pyspark.sql import functions as F
 
 from ledgerlake.llm import near_duplicates, passages, placement, quality, similar_vectors
@@ -96,39 +97,64 @@ def test_pairs_at_the_threshold_are_found_in_tables_of_any_size():
         assert np.mean([len(np.intersect1d(i, j)) > 0 for i, j in zip(x, y, strict=True)]) >= 0.97
 
 
-def test_a_shared_passage_stays_in_one_document(spark):
-    rng = random.Random(4)
+def prose(rng, *sentences):
+    return " ".join(" ".join(words_of(rng, n)) + "." for n in sentences)
+
 
-    def prose(n):
-        return " ".join(" ".join(words_of(rng, 12)) + "." for _ in range(n))
+def removed(spark, scratch, rows):
+    docs = spark.createDataFrame(rows, "doc_id long, text string, places string").withColumn("n_words_removed", F.lit("x"))
+    found = passages.remove_passages(docs, scratch)
+    assert sorted(found.columns) == sorted(docs.columns)
+    return sorted(((r["doc_id"] is None, r["doc_id"], r["places"]), r["text"], r["n_words_removed"]) for r in found.collect())
 
-    passage = prose(5)
-    rows = [(i, f"{prose(4)} {passage} {prose(3)}" if i < 5 else prose(7), i) for i in range(10)]
-    rows += [(10, None, 0), (11, "", 0)]
-    docs = spark.createDataFrame(rows, "doc_id long, text string, n_words_removed long")
-    found = {r["doc_id"]: r for r in passages.remove_passages(docs).collect()}
-    assert [i for i in range(10) if passage in found[i]["text"]] == [0]
-    assert all(found[i]["text"] == rows[i][1] and found[i]["n_words_removed"] == 0 for i in (0, *range(5, 12)))
-    assert all(found[i]["n_words_removed"] == 60 for i in range(1, 5))
 
-    # Ids of any size work; which of the copies stays is then open.
-    wide = docs.withColumn("doc_id", (F.col("doc_id") - 6) * F.lit(2**59 + 1))
-    found = {r["doc_id"] // (2**59 + 1) + 6: r for r in passages.remove_passages(wide).collect()}
-    assert sorted(found) == list(range(12)) and sum(passage in found[i]["text"] for i in range(5)) == 1
-    assert all(found[i]["text"] == rows[i][1] and found[i]["n_words_removed"] == 0 for i in range(5, 12))
+@pytest.mark.parametrize("broadcast", [4_000_000, 0])
+def test_a_shared_passage_stays_in_one_document(spark, scratch, monkeypatch, broadcast):
+    monkeypatch.setattr(passages, "BROADCAST_PARAGRAPHS", broadcast)
+    rng = random.Random(4)
+    passage = prose(rng, 12, 30, 4, 4, 25)
+    texts = [f"{prose(rng, 12, 9)} {passage} {prose(rng, 12, 20)}" if i < 5 else prose(rng, 30, 3, 40) for i in range(10)]
+    texts += [None, ""]
+    for factor in (1, 2**59 + 1):  # ids of any size
+        found = removed(spark, f"{scratch}/{factor}", [((i - 6) * factor, t, f"{i:02}") for i, t in enumerate(texts)])
+        assert [passage in t for _, t, _ in found[:10]] == [True] + [False] * 9
+        assert all(t == texts[i] and n == 0 for i, (_, t, n) in enumerate(found) if i not in (1, 2, 3, 4))
+        assert all(65 <= n <= 80 and len(t.split()) + n == len(texts[i].split()) for i, (_, t, n) in enumerate(found) if 0 < i < 5)
+
+
+def test_passages_are_found_wherever_they_stand(spark, scratch):
+    rng = random.Random(9)
+    passages_of = [
+        words_of(rng, 60),  # in the middle of a sentence
+        prose(rng, *[3] * 20).split(),  # short sentences
+        "\n".join(" ".join(words_of(rng, 2)) for _ in range(30)).split(" "),
+        [*words_of(rng, 30), "changed", *words_of(rng, 30)],
+    ]
+    phrases = " and ".join(" ".join(passages_of[3][i : i + 5]) for i in range(0, 60, 6))
+    rows = [(0, phrases, "")]  # an earlier text that quotes much of a passage is not its original
+    for i in range(40):
+        passage = [w if w != "changed" else f"changed{i}" for w in passages_of[i % 4]]
+        rows.append((i + 1, " ".join([*words_of(rng, 35), *passage, *words_of(rng, 35)]), ""))
+    found = removed(spark, scratch, rows)
+    assert [n for _, _, n in found[:5]] == [0] * 5
+    assert min(n for _, _, n in found[5:]) >= passages.MIN_PASSAGE and max(n for _, _, n in found[5:]) <= 61
+
+
+def test_texts_that_share_an_id_lose_only_what_is_copied(spark, scratch):
+    rng = random.Random(7)
+    shared, own = prose(rng, 15, 15, 15), prose(rng, 20, 20, 20)
+    rows = [(1, shared, "a"), (2, shared, "b"), (2, own, "c"), (2, own, "d"), (None, own, "e"), (None, prose(rng, 40), "f")]
+    found = {places: (text, n) for (_, _, places), text, n in removed(spark, scratch, rows)}
+    assert found == {"a": (shared, 0), "b": ("", 45), "c": (own, 0), "d": (own, 0), "e": ("", 60), "f": (rows[5][1], 0)}
 
 
-def test_only_copied_text_between_copied_sentences_goes(spark):
+def test_only_copied_text_between_copied_sentences_goes(spark, scratch):
     rng = random.Random(7)
-    first, last, *own = (" ".join(words_of(rng, 16)) + "." for _ in range(4))
-    lines = ["\n".join(" ".join(words_of(rng, 3)) for _ in range(n)) for n in (40, 40, 2, 2)]
-    rows = [(i, f"{own[i % 2]}\n{first}\n{lines[i]}\n{last}") for i in range(4)]
-    rows += [(4, f"x {rows[0][1]}"), (5, f"y {rows[2][1]}")]
-    docs = spark.createDataFrame(rows, "doc_id long, text string")
-    found = {r["doc_id"]: r for r in passages.remove_passages(docs).collect()}
-    assert all(lines[i] in found[i]["text"] and first not in found[i]["text"] for i in (1, 2, 3))
-    assert found[1]["n_words_removed"] == 32
-    assert lines[0] not in found[4]["text"] and lines[2] not in found[5]["text"]
+    first, last = prose(rng, 15, 30), prose(rng, 30, 15)
+    lines = ["\n".join(" ".join(words_of(rng, 3)) for _ in range(n)) for n in (40, 40, 2)]
+    found = removed(spark, scratch, [(i, f"{first}\n{line}\n{last}", "") for i, line in enumerate(lines)])
+    assert found[0][2] == 0 and all(60 <= n <= 90 for _, _, n in found[1:])
+    assert all(line in text for line, (_, text, _) in zip(lines, found, strict=True))
 
 
 def test_shards_are_even_and_stable(spark):
