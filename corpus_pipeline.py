@@ -37,7 +37,7 @@ def near_duplicate_documents(spark: SparkSession, docs: DataFrame, tables: str)
 
 def repeated_passages(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
     """The shortened texts, with ``n_chars`` brought up to date."""
-    cut = passages.remove_passages(docs).select(docs.columns)
+    cut = passages.remove_passages(docs, new_run_dir(spark, "pipeline-passages")).select(docs.columns)
     if "n_chars" not in docs.columns:
         return cut
     return cut.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
