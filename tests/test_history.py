@@ -6,6 +6,7 @@ import sys
 
 import pytest
 from pyspark import cloudpickle
+from pyspark.sql import functions as F
 
 from ledgerlake.plans import database, history
 from ledgerlake.plans.tables import embedded_database_url
@@ -59,12 +60,42 @@ def test_missing_days_are_requested_until_they_load(spark, scratch):
 
 
 @pytest.mark.parametrize("dataset", ["sf0.001", "odd"])
-def test_a_stopped_database_load_can_be_run_again(spark, scratch, dataset):
+def test_a_stopped_database_load_can_be_run_again(spark, scratch, monkeypatch, dataset):
     folder = data_dir(dataset)
     database.stage_sales(read_table(spark, folder, "sale_records"), scratch)
     url = embedded_database_url()
-    staged = database.read_csv(spark, scratch, database.STAGED_SCHEMA)
-    append_jdbc(staged.where("seller_id % 3 = 0"), url, "sales")
-    assert database.load_staged_sales(spark, scratch, url, "sales") > 0
+    expected = duck(folder, database.STAGED_DATABASE_LOAD_SQL)
+    transaction, statements = database.run_transaction, []
+
+    def stopping(spark, url, some, properties):
+        statements.extend(some)
+        if sum("INSERT" in sql for sql in statements) == 3:
+            raise RuntimeError("the load stops here")
+        return transaction(spark, url, some, properties)
+
+    monkeypatch.setattr(database, "run_transaction", stopping)
+    with pytest.raises(RuntimeError, match="stops here"):
+        database.load_staged_sales(spark, scratch, url, "sales", rows_per_transaction=len(expected) // 5)
+    part = rows_of(database.read_loaded_sales(spark, url, "sales"))
+    assert 0 < len(part) < len(expected)
+    monkeypatch.setattr(database, "run_transaction", transaction)
+    assert database.load_staged_sales(spark, scratch, url, "sales") == len(expected) - len(part)
     assert database.load_staged_sales(spark, scratch, url, "sales") == 0
-    assert_same_rows(rows_of(database.read_loaded_sales(spark, url, "sales")), duck(folder, database.STAGED_DATABASE_LOAD_SQL))
+    assert_same_rows(rows_of(database.read_loaded_sales(spark, url, "sales")), expected)
+
+
+def test_rows_that_are_sent_to_a_database_twice_count_once(spark, scratch, monkeypatch):
+    folder = data_dir("odd")
+    database.stage_sales(read_table(spark, folder, "sale_records"), scratch)
+    url = embedded_database_url()
+
+    def send(df, url, table, properties):
+        append_jdbc(df, url, table, properties)
+        # What a task does whose executor was lost after its commit.
+        append_jdbc(df.where(F.spark_partition_id() == 0), url, table, properties)
+
+    monkeypatch.setattr(database, "append_jdbc", send)
+    expected = duck(folder, database.STAGED_DATABASE_LOAD_SQL)
+    assert database.load_staged_sales(spark, scratch, url, "sales") == len(expected)
+    assert_same_rows(rows_of(database.read_loaded_sales(spark, url, "sales")), expected)
+    assert database.read_jdbc(spark, url, "sales_staging").isEmpty()
