@@ -160,8 +160,7 @@ def test_jdbc_append_twice_doubles_rows(spark):
 
 
 def test_day_partitioned_table_replaces_only_the_days_written(spark, scratch):
-    from ledgerlake.operators.transforms import clean_sales
-    from ledgerlake.plans.tables import write_sales_by_day
+    from ledgerlake.plans.tables import read_sales_by_day, write_sales_by_day
 
     def records(rows):
         return spark.createDataFrame(rows, INBOX_SCHEMA)
@@ -170,11 +169,15 @@ def test_day_partitioned_table_replaces_only_the_days_written(spark, scratch):
     day2 = ("f", 2, 2, "B", 2, 2.0, "Shipped", "2025-07-02", "10:00:00")
     undated = ("f", 3, 3, "C", 3, 3.0, "Shipped", "2025-07-0x", "10:00:00")
     root = f"{scratch}/by_day"
-    write_sales_by_day(clean_sales(records([day1, day1, day2, undated])), root)
-    first = sorted(map(tuple, spark.read.parquet(root).collect()), key=str)
-    write_sales_by_day(clean_sales(records([day1, day1, day2, undated])), root)
-    assert sorted(map(tuple, spark.read.parquet(root).collect()), key=str) == first
+    write_sales_by_day(records([day1, day1, day2, undated]), root)
+    first = sorted(map(tuple, read_sales_by_day(spark, root).collect()), key=str)
+    write_sales_by_day(records([day1, day1, day2, undated]), root)
+    assert sorted(map(tuple, read_sales_by_day(spark, root).collect()), key=str) == first
     changed = ("f", 9, 9, "Z", 9, 9.0, "Pending", "2025-07-02", "11:00:00")
-    write_sales_by_day(clean_sales(records([changed])), root)
-    rows = spark.read.parquet(root).collect()
+    write_sales_by_day(records([changed]), root)
+    rows = read_sales_by_day(spark, root).collect()
     assert sorted(r.seller_id for r in rows) == [1, 1, 3, 9]
+    # A day whose sales are all cancelled has none left.
+    cancelled = [(*day[:6], "Cancelled", *day[7:]) for day in (changed, undated)]
+    write_sales_by_day(records(cancelled), root)
+    assert [r.seller_id for r in read_sales_by_day(spark, root).collect()] == [1, 1]
