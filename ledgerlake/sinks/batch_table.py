@@ -27,6 +27,24 @@ APPLIED_SCHEMA = T.StructType(
 TABLE_SCHEMA = T.StructType([T.StructField("payload_id", T.LongType())] + CLEAN_SCHEMA.fields + KEY_SCHEMA.fields)
 
 
+def newer_responses(payloads: DataFrame, applied: DataFrame) -> DataFrame:
+    """The version (``APPLIED_SCHEMA``) of every batch's latest successful response, if it is newer
+    than all that are ``applied``."""
+    usable = classify_payloads(payloads).where(F.col("reason").isNull())
+    version = F.struct(F.col("fetched_at").cast("timestamp_ntz").alias("fetched_at"), "payload_id")
+    newest = usable.groupBy("feed_id", F.col("requested_for").alias("batch_date")).agg(F.max(version).alias("newest"))
+    applied = applied.groupBy(*KEY).agg(F.max(F.struct("fetched_at", "payload_id")).alias("applied"))
+    newer = newest.join(applied, KEY, "left").where(F.col("applied").isNull() | (F.col("newest") > F.col("applied")))
+    # One row per batch, fixed here: the choice reads the table that the load changes.
+    return newer.select(*KEY, "newest.fetched_at", "newest.payload_id").checkpoint()
+
+
+def sales_of(payloads: DataFrame, chosen: DataFrame) -> DataFrame:
+    """The cleaned sales of the ``chosen`` responses, with their batch and ``payload_id``."""
+    bodies = classify_payloads(select_responses(payloads, chosen)).withColumnRenamed("requested_for", "batch_date")
+    return clean_sales(explode_sales(bodies, keep=(*KEY, "payload_id")), keep=(*KEY, "payload_id"))
+
+
 def apply_responses(spark: SparkSession, payloads: DataFrame, root: str) -> None:
     """Apply fetched responses to the table at ``root``.
 
@@ -35,18 +53,9 @@ def apply_responses(spark: SparkSession, payloads: DataFrame, root: str) -> None
     nothing.  Successful means HTTP 200 and a body that is a JSON array of objects with
     well-typed values; ``[]`` is successful and empties its batch.
     """
-    usable = classify_payloads(payloads).where(F.col("reason").isNull())
-    version = F.struct(F.col("fetched_at").cast("timestamp_ntz").alias("fetched_at"), "payload_id")
-    newest = usable.groupBy("feed_id", F.col("requested_for").alias("batch_date")).agg(F.max(version).alias("newest"))
-    applied = read_settled(spark, root, APPLIED_SCHEMA).groupBy(*KEY).agg(F.max(F.struct("fetched_at", "payload_id")).alias("applied"))
-    newer = newest.join(applied, KEY, "left").where(F.col("applied").isNull() | (F.col("newest") > F.col("applied")))
-    # One row per batch, fixed here: the choice reads the table that the load changes.
-    winners = newer.select(*KEY, "newest.fetched_at", "newest.payload_id").checkpoint()
-
-    chosen = classify_payloads(select_responses(payloads, winners)).withColumnRenamed("requested_for", "batch_date")
-    cleaned = clean_sales(explode_sales(chosen, keep=(*KEY, "payload_id")), keep=(*KEY, "payload_id"))
+    winners = newer_responses(payloads, read_settled(spark, root, APPLIED_SCHEMA))
     # Rebalance clusters rows by batch; adaptive execution splits a batch holding many rows.
-    add_load(cleaned.select(*TABLE_SCHEMA.names).hint("rebalance", *KEY), winners, root, KEY)
+    add_load(sales_of(payloads, winners).select(*TABLE_SCHEMA.names).hint("rebalance", *KEY), winners, root, KEY)
 
 
 def read_batch_table(spark: SparkSession, root: str) -> DataFrame:
