@@ -133,4 +133,14 @@ def test_boilerplate_of_a_host_goes_where_markup_does_not_tell(spark, scratch, m
     menu = "home news sport weather money travel about contact"
     rows = [(i, f"http://h.example/{i}", f"<div>{menu}</div><div>story {i} {'x' * i}</div>") for i in range(1, 5)]
     found = main_text.main_text(spark.createDataFrame([*rows, (9, None, None)], "page_id long, url string, html string"), f"{scratch}/w")
-    assert {r["page_id"]: r["text"] for r in found.collect()} == {9: ""} | {i: f"{i} {'x' * i}" for i in range(1, 5)}
+    assert {r["page_id"]: r["text"] for r in found.collect()} == {9: ""} | {i: f"story {i} {'x' * i}" for i in range(1, 5)}
+
+
+@pytest.mark.parametrize("others", [0, 1, 5])
+def test_copies_keep_their_story_and_lose_the_frame(spark, scratch, others):
+    first, *stories = (" ".join(f"word{n}x{k}" for k in range(60)) for n in range(others + 1))
+    texts = [first, f"Printed page</p><p>{first}", *stories]  # a story, its print version and other stories
+    pages = [f"<div>Example News</div><div>Home</div><p>{text}</p><div>(c) Example</div>" for text in texts]
+    rows = [(i, "http://news.example/x", page) for i, page in enumerate([*pages, pages[0]])]
+    found = main_text.main_text(spark.createDataFrame(rows, "page_id long, url string, html string"), f"{scratch}/w").collect()
+    assert {r["page_id"]: r["text"] for r in found} == {i: re.sub("<.*?>", " ", text).replace("  ", " ") for i, text in enumerate([*texts, first])}
