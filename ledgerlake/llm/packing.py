@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerlake.llm import words
-from ledgerlake.llm.pieces import SLICE_BYTES, library_encoder, vocabulary_path
+from ledgerlake.llm.pieces import library_encoder, vocabulary_path
 from ledgerlake.sources.tables import read_table
 from ledgerlake.workspace import new_run_dir
 
@@ -35,7 +35,7 @@ def cut_documents(docs: DataFrame, tokenizer_path: str) -> DataFrame:
 
     def rows(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder, size = library_encoder(tokenizer_path), SEQUENCE_TOKENS
-        for batch in words.slices(batches, limit=SLICE_BYTES):
+        for batch in words.slices(batches):
             ids, offsets = encoder(batch.column("text"))
             ids = np.insert(ids, offsets[1:], END_ID).astype("<u4")
             offsets = offsets + np.arange(len(offsets))
