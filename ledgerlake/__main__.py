@@ -18,9 +18,22 @@ import datetime as dt
 import os
 import sys
 
-from ledgerlake.plans import corrections, history, ingest, monitoring, operations, payloads, reports, sales, tables
-
-MODULES = (sales, reports, payloads, tables, ingest, monitoring, operations, corrections, history)
+from ledgerlake.plans import (
+    compaction,
+    corrections,
+    dependencies,
+    history,
+    ingest,
+    monitoring,
+    operations,
+    payloads,
+    reports,
+    revenue_corrections,
+    sales,
+    tables,
+)
+
+MODULES = (sales, reports, payloads, tables, ingest, monitoring, operations, corrections, history, compaction, revenue_corrections, dependencies)
 
 
 def available_jobs() -> dict:
