@@ -30,7 +30,14 @@ def write_routed(df: DataFrame, root: str, contract: FeedContract = DEFAULT_CONT
     broken = F.size("reasons") > 0
     tagged = check_contract(df, contract, name="reasons").withColumn("routed_to", F.when(broken, "quarantine").otherwise("sales"))
     routed = tagged.where(broken | kept_status("status", CANCELLED, False))
-    with_datetime(with_revenue(routed)).write.mode("overwrite").partitionBy("routed_to").parquet(root)
+    # With a writer open for each side, tasks need not sort their rows by side first.
+    conf, writers = df.sparkSession.conf, "spark.sql.maxConcurrentOutputFileWriters"
+    before = conf.get(writers)
+    conf.set(writers, str(max(2, int(before))))
+    try:
+        with_datetime(with_revenue(routed)).write.mode("overwrite").partitionBy("routed_to").parquet(root)
+    finally:
+        conf.set(writers, before)
 
 
 def _read_routed(spark: SparkSession, root: str, side: str) -> DataFrame:

@@ -64,7 +64,8 @@ def correct_summary(spark: SparkSession, payloads: DataFrame, root: str) -> None
     unchanged = " and ".join(f"{m} = 0" for m in MEASURES)
     # The summary's own rows are read here, so the changes are settled before they join them.
     changes = changes.where(f"not ({unchanged})").select(*CHANGE_SCHEMA.names).checkpoint()
-    add_load(changes, chosen, root, KEY)
+    # Clustered by batch, so that each adds few files however many tasks there are.
+    add_load(changes.hint("rebalance", *KEY), chosen, root, KEY)
 
 
 def read_corrected_summary(spark: SparkSession, root: str) -> DataFrame:

@@ -30,13 +30,15 @@ TABLE_SCHEMA = T.StructType([T.StructField("payload_id", T.LongType())] + CLEAN_
 def newer_responses(payloads: DataFrame, applied: DataFrame) -> DataFrame:
     """The version (``APPLIED_SCHEMA``) of every batch's latest successful response, if it is newer
     than all that are ``applied``."""
-    usable = classify_payloads(payloads).where(F.col("reason").isNull())
     version = F.struct(F.col("fetched_at").cast("timestamp_ntz").alias("fetched_at"), "payload_id")
-    newest = usable.groupBy("feed_id", F.col("requested_for").alias("batch_date")).agg(F.max(version).alias("newest"))
     applied = applied.groupBy(*KEY).agg(F.max(F.struct("fetched_at", "payload_id")).alias("applied"))
-    newer = newest.join(applied, KEY, "left").where(F.col("applied").isNull() | (F.col("newest") > F.col("applied")))
+    fetched = payloads.select("payload_id", "feed_id", F.col("requested_for").alias("batch_date"), version.alias("version"))
+    newer = fetched.join(applied, KEY, "left").where(F.col("applied").isNull() | (F.col("version") > F.col("applied")))
+    # Only these are parsed.
+    usable = classify_payloads(select_responses(payloads, newer)).where(F.col("reason").isNull())
+    newest = usable.groupBy("feed_id", F.col("requested_for").alias("batch_date")).agg(F.max(version).alias("newest"))
     # One row per batch, fixed here: the choice reads the table that the load changes.
-    return newer.select(*KEY, "newest.fetched_at", "newest.payload_id").checkpoint()
+    return newest.select(*KEY, "newest.fetched_at", "newest.payload_id").checkpoint()
 
 
 def sales_of(payloads: DataFrame, chosen: DataFrame) -> DataFrame:

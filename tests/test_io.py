@@ -181,3 +181,29 @@ def test_day_partitioned_table_replaces_only_the_days_written(spark, scratch):
     cancelled = [(*day[:6], "Cancelled", *day[7:]) for day in (changed, undated)]
     write_sales_by_day(records(cancelled), root)
     assert [r.seller_id for r in read_sales_by_day(spark, root).collect()] == [1, 1]
+
+
+class Memory(urllib.request.BaseHandler):
+    """Answers with a megabyte and, as the id, the kilobytes that the fetching process holds."""
+
+    def http_open(self, req):
+        headers = email.message.Message()
+        with open("/proc/self/statm") as held:
+            headers["X-Held"] = str(int(held.read().split()[1]) * os.sysconf("SC_PAGE_SIZE") // 1024)
+        resp = urllib.response.addinfourl(io.BytesIO(b"x" * 1_000_000), headers, req.full_url, 200)
+        resp.msg = "OK"
+        return resp
+
+
+def test_fetched_bodies_do_not_pile_up_in_a_task(spark):
+    urls = spark.range(400).selectExpr("concat('http://feed.invalid/', id) as url")
+    fetched = fetch_payloads(urls, max_concurrency=1, handlers=(Memory,), id_header="X-Held")
+    held = [r.response_id for r in fetched.selectExpr("response_id", "length(body) as n").where("n = 1000000").collect()]
+    assert len(held) == 400 and max(held) - min(held) < 200_000
+
+
+def test_no_csv_file_is_too_large_for_one_task(spark, scratch):
+    write_csv(spark.range(450_000).coalesce(1), f"{scratch}/csv")
+    assert len([name for name in os.listdir(f"{scratch}/csv") if name.endswith(".csv")]) == 3
+    back = read_csv(spark, f"{scratch}/csv").selectExpr("count(distinct id)", "count(*)").first()
+    assert tuple(back) == (450_000, 450_000)

@@ -123,3 +123,13 @@ def test_chosen_responses_are_the_same_with_or_without_a_broadcast(spark, monkey
     monkeypatch.setattr(ops, "MAX_BROADCAST_IDS", 0)
     shuffled = sorted(r.payload_id for r in ops.select_responses(payloads, chosen).collect())
     assert broadcast == shuffled == [1, 3, 8]
+
+
+def test_bodies_are_parsed_where_they_are_spread_and_only_once(spark, scratch):
+    rows = [(n, 200, json.dumps([{"seller_id": n}])) for n in range(3)]
+    spark.createDataFrame(rows, "payload_id long, http_status int, body string").coalesce(1).write.parquet(f"{scratch}/landed")
+    usable = ops.classify_payloads(spark.read.parquet(f"{scratch}/landed")).where("reason is null and size(elements) > 0")
+    plan = usable._jdf.queryExecution().optimizedPlan().toString()
+    parsed, spread = plan.split("RepartitionByExpression")
+    assert parsed.count("from_json") == 2 and "from_json" not in spread  # the whole body, and its elements
+    assert usable.count() == 3

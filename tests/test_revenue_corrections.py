@@ -5,7 +5,9 @@ import json
 
 import pytest
 
+from ledgerlake.operators.payloads import classify_payloads
 from ledgerlake.plans import revenue_corrections
+from ledgerlake.sinks import batch_table
 from tests.conftest import assert_same_rows, data_dir, duck, rows_of
 
 DAY = dt.date(2025, 7, 1)
@@ -34,6 +36,20 @@ def test_refetched_batches_take_back_what_they_had_added(spark, scratch):
     assert summary(spark, scratch, later) == [(None, 1, 1, 1.0)]  # older responses change nothing
 
 
+def test_responses_that_are_counted_are_not_parsed_again(spark, scratch, monkeypatch):
+    parsed = []
+
+    def classify(payloads):
+        parsed.append(sorted(r.payload_id for r in payloads.select("payload_id").collect()))
+        return classify_payloads(payloads)
+
+    first = [response(1, 1, (7, 3, 0.1)), response(2, 2, (7, 2, 1.1))]
+    summary(spark, scratch, first)
+    monkeypatch.setattr(batch_table, "classify_payloads", classify)
+    assert summary(spark, scratch, [*first, response(3, 1, (8, 2, 5.0))]) == [(7, 1, 2, 2.2), (8, 1, 2, 10.0)]
+    assert parsed == [[3], [3]]
+
+
 @pytest.mark.parametrize("dataset", ["sf0.1", "odd"])
 def test_job_matches_reference_sql(spark, scratch, dataset):
     folder = data_dir(dataset)

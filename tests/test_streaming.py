@@ -117,6 +117,20 @@ def test_payload_stream_diverts_bad_bodies(spark, scratch):
     assert dead == {2: "malformed", 3: "http_500"}
 
 
+def test_micro_batches_of_responses_follow_their_bytes(spark, scratch):
+    rows = [(n, 10, "u", dt.date(2025, 7, 1), dt.datetime(2025, 7, 2), 200, json.dumps([sale("10:00:00", seller=n)])) for n in range(24)]
+    spark.createDataFrame(rows, payloads.PAYLOAD_SCHEMA).repartition(24, "payload_id").write.option("maxRecordsPerFile", 1).parquet(f"{scratch}/landed")
+
+    def batches(out, **size):
+        payloads.run_payload_stream(spark, f"{scratch}/landed", f"{scratch}/{out}", f"{scratch}/{out}-checkpoint", **size)
+        sales = spark.read.schema(payloads.SALES_SCHEMA).parquet(f"{scratch}/{out}/sales").collect()
+        assert sorted(r.seller_id for r in sales) == list(range(24))
+        return len({r.batch_id for r in sales})
+
+    assert batches("usual") == 1
+    assert 2 < batches("small", batch_bytes=10_000) < 24
+
+
 def test_conflict_alert_stream_equals_the_batch_result(spark, scratch):
     from ledgerlake.operators.quality import conflict_alerts
     from ledgerlake.streaming import alerts
