@@ -55,6 +55,14 @@ def test_the_backfill_reports_failed_batches(spark, store, scratch):
     assert sorted(rows_of(failed)) == [(1, 2, "http_500"), (2, 3, "type_mismatch"), (3, 4, "malformed"), (4, 5, "empty")]
 
 
+def test_the_backfill_keeps_no_parsed_bodies(spark, store, scratch, monkeypatch):
+    kept = []
+    monkeypatch.setattr(type(spark.range(1)), "persist", lambda df, *level: kept.append(df.columns) or df)
+    rows = [response(1, 1, '[{"status": "Shipped", "quantity": 2, "price": 1.5}]'), response(2, 2, "[{")]
+    found = payloads.backfill_etl(spark, store("feed_payloads", rows, PAYLOAD_SCHEMA), f"{scratch}/out").collect()
+    assert [r["revenue"] for r in found] == [3.0] and not kept
+
+
 def test_landing_keeps_the_last_successful_response_of_a_batch(spark, store):
     rows = [response(1, 1, "old"), response(2, 1, "tie", hour=7), response(3, 1, None, hour=7), response(4, 1, "bad", 500, hour=8)]
     rows.append((None, 2, None, None, None, 200, "no id"))
