@@ -186,6 +186,8 @@ def test_day_partitioned_table_replaces_only_the_days_written(spark, scratch):
 class Memory(urllib.request.BaseHandler):
     """Answers with a megabyte and, as the id, the kilobytes that the fetching process holds."""
 
+    handler_order = 100  # before the one that opens connections
+
     def http_open(self, req):
         headers = email.message.Message()
         with open("/proc/self/statm") as held:

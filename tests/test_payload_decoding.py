@@ -1,6 +1,7 @@
 """Decoding of raw response bodies, on bodies built here (made up for the tests)."""
 
 import datetime as dt
+import json
 
 import pytest
 from pyspark.errors import PySparkException
