@@ -115,6 +115,26 @@ def link_similar(members: pa.Table, percent: int) -> pa.Table:
     return pa.table({"a": pa.array(a, pa.int64()), "b": pa.array(b, pa.int64())})
 
 
+def links_within(sets: DataFrame, percent: int) -> DataFrame:
+    """Links (a, b) between similar rows of each family, as many as connect those alike.
+
+    ``sets`` has ``row, family, shingles``, the number of ``blocks`` of the row's family, and its
+    ``block``.
+    """
+    # Blocks i and j meet in unit (i, j); a family of one block is the unit (0, 0).
+    others = F.when(F.col("blocks") == 1, F.array(F.lit(0))).otherwise(
+        F.filter(F.sequence(F.lit(0), F.col("blocks") - 1), lambda other: other != F.col("block"))
+    )
+    units = sets.withColumn("other", F.explode(others)).select(
+        "family", F.least("block", "other").alias("i"), F.greatest("block", "other").alias("j"), "row", "shingles"
+    )
+
+    def link(unit: pa.Table) -> pa.Table:
+        return link_similar(unit, percent)
+
+    return units.groupBy("family", "i", "j").applyInArrow(link, "a long, b long")
+
+
 def verified_links(docs: DataFrame, family: DataFrame, shingle_words: int, percent: int) -> DataFrame:
     """Links (a, b) between similar representatives, as many as connect their groups.
 
@@ -136,18 +156,7 @@ def verified_links(docs: DataFrame, family: DataFrame, shingle_words: int, perce
     sets = texts.select("row", "family", "blocks", "block", "text").mapInArrow(
         rows, "row long, family long, blocks int, block int, shingles array<long>"
     )
-    # Blocks i and j meet in unit (i, j); a family of one block is the unit (0, 0).
-    others = F.when(F.col("blocks") == 1, F.array(F.lit(0))).otherwise(
-        F.filter(F.sequence(F.lit(0), F.col("blocks") - 1), lambda other: other != F.col("block"))
-    )
-    units = sets.withColumn("other", F.explode(others)).select(
-        "family", F.least("block", "other").alias("i"), F.greatest("block", "other").alias("j"), "row", "shingles"
-    )
-
-    def link(unit: pa.Table) -> pa.Table:
-        return link_similar(unit, percent)
-
-    return units.groupBy("family", "i", "j").applyInArrow(link, "a long, b long")
+    return links_within(sets, percent)
 
 
 def number_rows(docs: DataFrame, work: str) -> DataFrame:

@@ -6,7 +6,7 @@ cut in the same places wherever it stands, also in the middle of another sentenc
 
 1. Equal paragraphs are represented by one of them.
 2. Each representative gets ``BANDS`` MinHash keys of its word shingles, and those that share
-   a key with others are candidates to be near copies of the first and the last of them.
+   a key with others are candidates to be near copies of them.
 3. Candidates are verified by the exact Jaccard similarity of their shingle sets.
 4. Connected components of the links are groups of copies.  The first paragraph of a group,
    by document id and place, stays; the others are removed where they add up to a passage.
@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 
 from ledgerlake.llm import words
 from ledgerlake.llm.components import connected_components
+from ledgerlake.llm.near_duplicates import links_within
 from ledgerlake.sources.tables import read_table
 from ledgerlake.workspace import new_run_dir
 
@@ -32,10 +33,13 @@ REACH = 5
 #: are common phrases.
 MIN_PASSAGE = 20
 SHINGLE_WORDS = 5
-MIN_SIMILARITY = 0.8
+#: The least similarity of near copies, in percent.
+MIN_PERCENT = 80
 #: Bands of one row each.  A near copy is missed with probability (1 - similarity) ** BANDS:
 #: 4% at 0.8, and a passage of several paragraphs far less often.
 BANDS = 2
+#: Paragraphs of a bucket that are compared at once; larger buckets are cut into blocks.
+BLOCK_PARAGRAPHS = 1 << 12
 #: A list of at most this many copied paragraphs (about 200 MB) is broadcast to the documents; a
 #: larger one is joined by shuffling them.
 BROADCAST_PARAGRAPHS = 4_000_000
@@ -192,6 +196,27 @@ def shingles_of(texts: DataFrame, paragraphs: DataFrame) -> DataFrame:
     return with_places(texts, paragraphs, "inner").select("text", "places").mapInArrow(rows, "exact long, shingles array<long>")
 
 
+def near_copies(members: DataFrame, sets: DataFrame) -> DataFrame:
+    """Links (a, b) that connect all paragraphs of a bucket that similar ones connect.
+
+    ``members`` has each bucket's ``key``, its paragraphs (``exact``), and the ``low`` and ``high`` ends
+    of these.  All are compared with both ends, which settles buckets of up to three; the others of
+    a larger one are compared with each other.
+    """
+    near = members.select("exact", F.explode(F.array("low", "high")).alias("other")).where("exact != other")
+    near = near.select(F.least("exact", "other").alias("a"), F.greatest("exact", "other").alias("b")).distinct()
+    common = F.size(F.array_intersect("a_set", "b_set"))
+    links = near.join(sets.toDF("a", "a_set"), "a").join(sets.toDF("b", "b_set"), "b")
+    links = links.where(100 * common >= MIN_PERCENT * (F.size("a_set") + F.size("b_set") - common)).select("a", "b")
+
+    others = members.where("exact != low and exact != high").select("key", "exact")
+    blocks = F.ceil(F.count("*") / BLOCK_PARAGRAPHS).cast("int").alias("blocks")
+    several = others.groupBy("key").agg(F.count("*").alias("n"), blocks).where("n > 1").drop("n")
+    others = others.join(several, "key").withColumn("block", F.pmod(F.xxhash64("exact"), "blocks").cast("int"))
+    others = others.join(sets, "exact").select(F.col("exact").alias("row"), F.col("key").alias("family"), "blocks", "block", "shingles")
+    return links.union(links_within(others, MIN_PERCENT))
+
+
 def copied_paragraphs(texts: DataFrame, work: str) -> DataFrame:
     """``doc_id``, ``text_key``, ``place`` and ``exact`` of every paragraph that is a copy of an
     earlier one by document id and place, and whether it is only a near copy."""
@@ -203,16 +228,11 @@ def copied_paragraphs(texts: DataFrame, work: str) -> DataFrame:
     # Paragraphs go by the hash of their words from here on.
     band = keyed.select("exact", F.explode("keys").alias("key"))
     bucket = band.groupBy("key").agg(F.min("exact").alias("low"), F.max("exact").alias("high")).where("low < high")
-    near = band.join(bucket, "key").select("exact", F.explode(F.array("low", "high")).alias("other"))
-    near = near.where("exact != other").select(F.least("exact", "other").alias("a"), F.greatest("exact", "other").alias("b"))
-    near = near.distinct().checkpoint()
-    either = near.select(F.col("a").alias("exact")).union(near.select("b")).distinct()
+    members = band.join(bucket, "key").select("key", "exact", "low", "high").distinct().checkpoint()
     first = F.min(F.struct("doc_id", "spot"))
-    where = keyed.join(either, "exact").groupBy("exact").agg(first.alias("first"))
+    where = keyed.join(members.select("exact").distinct(), "exact").groupBy("exact").agg(first.alias("first"))
     sets = shingles_of(texts, where.select("exact", F.lit(False).alias("near"), *located("first")).checkpoint()).checkpoint()
-    common = F.size(F.array_intersect("a_set", "b_set"))
-    links = near.join(sets.toDF("a", "a_set"), "a").join(sets.toDF("b", "b_set"), "b")
-    links = links.where(common >= MIN_SIMILARITY * (F.size("a_set") + F.size("b_set") - common)).select("a", "b")
+    links = near_copies(members, sets)
 
     component = connected_components(links)
     component = component.union(component.select("component", "component").distinct())

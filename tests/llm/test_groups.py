@@ -140,6 +140,22 @@ def test_passages_are_found_wherever_they_stand(spark, scratch):
     assert min(n for _, _, n in found[5:]) >= passages.MIN_PASSAGE and max(n for _, _, n in found[5:]) <= 61
 
 
+@pytest.mark.parametrize("together", [4096, 5])
+def test_all_near_copies_in_a_bucket_are_linked(spark, monkeypatch, together):
+    monkeypatch.setattr(passages, "BLOCK_PARAGRAPHS", together)
+    rng = random.Random(3)
+    sets = {}
+    for i in range(60):  # the ends of the bucket, 0 and 59, are like no other paragraph
+        kind = 1000 * (i % 7 if 0 < i < 59 else 100 + i)
+        sets[i] = sorted({7, *range(kind, kind + 20)} - {kind + rng.randrange(20), kind + rng.randrange(20)})
+    members = spark.createDataFrame([(1, i, 0, 59) for i in sets], "key long, exact long, low long, high long")
+    found = passages.near_copies(members, spark.createDataFrame(list(sets.items()), "exact long, shingles array<long>"))
+    similar = [(a, b) for a in sets for b in sets if a < b and 10 * len({*sets[a]} & {*sets[b]}) >= 8 * len({*sets[a], *sets[b]})]
+    links = [tuple(r) for r in found.collect()]
+    assert {tuple(sorted(link)) for link in links} <= set(similar)
+    assert groups_of(sets, links) == groups_of(sets, similar)
+
+
 def test_texts_that_share_an_id_lose_only_what_is_copied(spark, scratch):
     rng = random.Random(7)
     shared, own = prose(rng, 15, 15, 15), prose(rng, 20, 20, 20)
