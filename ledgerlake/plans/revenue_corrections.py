@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from ledgerlake.operators.payloads import classify_payloads, select_responses
+from ledgerlake.operators.payloads import classify_payloads
 from ledgerlake.plans.payloads import CLEANED_ELEMENTS_SQL, PARSED_PAYLOADS_SQL, TYPED_ELEMENTS_SQL
 from ledgerlake.sinks.batch_table import APPLIED_SCHEMA, KEY, KEY_SCHEMA, newer_responses, sales_of
 from ledgerlake.sinks.loads import add_load, read_rows, read_settled
@@ -44,7 +44,12 @@ def correct_summary(spark: SparkSession, payloads: DataFrame, root: str) -> None
     Batches whose latest response is counted already are not touched, so running it again
     changes nothing.  A run that stops early counts nothing.
     """
-    chosen = newer_responses(payloads, read_settled(spark, root, APPLIED_SCHEMA))
+    count_responses(spark, payloads, newer_responses(payloads, read_settled(spark, root, APPLIED_SCHEMA)), root)
+
+
+def count_responses(spark: SparkSession, payloads: DataFrame, chosen: DataFrame, root: str) -> None:
+    """Let the ``chosen`` responses, successful ones and one per batch (``APPLIED_SCHEMA``), replace
+    what the summary counts of their batches."""
     if chosen.isEmpty():
         return
     sales = sales_of(payloads, chosen).withColumn("sale_day", F.to_date("datetime")).where("sale_day is not null")
@@ -85,9 +90,9 @@ def revenue_summary_corrections(spark: SparkSession, tables: str, root: str | No
     root = root or new_run_dir(spark, "corrected-summary")
     payloads = read_table(spark, tables, "feed_payloads")
     usable = classify_payloads(payloads).where(F.col("reason").isNull())
-    first = F.min(F.struct("fetched_at", "payload_id")).getField("payload_id").alias("payload_id")
-    chosen = usable.groupBy("feed_id", F.col("requested_for").alias("batch_date")).agg(first).checkpoint()
-    correct_summary(spark, select_responses(payloads, chosen), root)
+    first = F.min(F.struct(F.col("fetched_at").cast("timestamp_ntz").alias("fetched_at"), "payload_id")).alias("first")
+    chosen = usable.groupBy("feed_id", F.col("requested_for").alias("batch_date")).agg(first)
+    count_responses(spark, payloads, chosen.select(*KEY, "first.*").checkpoint(), root)
     correct_summary(spark, payloads, root)
     return read_corrected_summary(spark, root)
 

@@ -134,3 +134,18 @@ def test_bodies_are_parsed_where_they_are_spread_and_only_once(spark, scratch):
     parsed, spread = plan.split("RepartitionByExpression")
     assert parsed.count("from_json") == 2 and "from_json" not in spread  # the whole body, and its elements
     assert usable.count() == 3
+
+
+def test_one_odd_value_among_many_makes_a_body_mistyped(spark):
+    """A whole id next to fractions, numbers next to text, and elements that are null (made up)."""
+    bodies = {
+        1: '[{"price": 2.5}, {"price": 3}, {"price": 1e300}, {"price": null}, {}]',
+        2: '[{"price": 2.5}, {"price": "3"}]',
+        3: '[{"seller_id": 1}, {"seller_id": 2.0}]',
+        4: '[{"seller_id": 1}, {"seller_id": 99999999999999999999}]',
+        5: '[{"price": 1}, null]',
+        6: '[{"date": {"day": 1}}, {"date": "2025-07-01"}]',
+        7: '[{"extra": {"price": "x"}, "price": 1}]',
+    }
+    got = {r.payload_id: r.reason for r in ops.classify_payloads(payload_frame(spark, bodies)).collect()}
+    assert got == {1: None, 2: "type_mismatch", 3: "type_mismatch", 4: "type_mismatch", 5: "type_mismatch", 6: "type_mismatch", 7: None}
