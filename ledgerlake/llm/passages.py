@@ -5,8 +5,9 @@ there is one nearby, else before the word whose hash is the smallest around.  So
 cut in the same places wherever it stands, also in the middle of another sentence.
 
 1. Equal paragraphs are represented by one of them.
-2. Each representative gets ``BANDS`` MinHash keys of its word shingles, and those that share
-   a key with others are candidates to be near copies of them.
+2. Each representative gets MinHash keys, the smallest hashes of its word shingles, and those that
+   share a key with others are candidates to be near copies of them.  There are as many keys as it
+   takes for any two near copies to share one.
 3. Candidates are verified by the exact Jaccard similarity of their shingle sets.
 4. Connected components of the links are groups of copies.  The first paragraph of a group,
    by document id and place, stays; the others are removed where they add up to a passage.
@@ -35,9 +36,6 @@ MIN_PASSAGE = 20
 SHINGLE_WORDS = 5
 #: The least similarity of near copies, in percent.
 MIN_PERCENT = 80
-#: Bands of one row each.  A near copy is missed with probability (1 - similarity) ** BANDS:
-#: 4% at 0.8, and a passage of several paragraphs far less often.
-BANDS = 2
 #: Paragraphs of a bucket that are compared at once; larger buckets are cut into blocks.
 BLOCK_PARAGRAPHS = 1 << 12
 #: A list of at most this many copied paragraphs (about 200 MB) is broadcast to the documents; a
@@ -126,17 +124,32 @@ def text_key(text: Column) -> Column:
     return F.shiftrightunsigned(F.xxhash64(text), PLACE_BITS)
 
 
+def minhash_keys(found: Paragraphs) -> tuple[np.ndarray, np.ndarray]:
+    """The MinHash keys of all paragraphs end to end, and the offset where each one's start (and the end).
+
+    Of n shingles, near copies have at least ``MIN_PERCENT`` in common.  So the smallest hash that two
+    of them share has at most the other shingles before it in either, and is a key of both.
+    """
+    n = len(found.owner)
+    owner = np.repeat(np.arange(n), np.diff(np.append(found.first_shingle, len(found.shingles))))
+    hashed = words.mixed(found.shingles)
+    hashed = hashed[np.lexsort((hashed, owner))]
+    new = np.ones(len(hashed), bool)
+    new[1:] = (hashed[1:] != hashed[:-1]) | (owner[1:] != owner[:-1])
+    hashed, owner = hashed[new], owner[new]
+    sizes = np.bincount(owner, minlength=n)
+    n_keys = (100 - MIN_PERCENT) * sizes // 100 + 1
+    turn = np.arange(len(hashed)) - np.repeat(np.cumsum(sizes) - sizes, sizes)
+    return hashed[turn < n_keys[owner]], np.concatenate([[0], np.cumsum(n_keys)])
+
+
 def paragraph_keys(docs: DataFrame) -> DataFrame:
     """Where every paragraph stands, the hash of its words and its MinHash ``keys``."""
 
     def rows(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in words.slices(batches, limit=SLICE_BYTES):
             found = paragraphs_of(batch.column("text"))
-            keys = np.zeros((len(found.owner), BANDS), np.uint64)
-            for k in range(BANDS if len(found.owner) else 0):
-                seed = np.uint64(k + 1)
-                keys[:, k] = words.mixed(np.minimum.reduceat(words.mixed(found.shingles ^ seed), found.first_shingle) + seed)
-            at = pa.array(np.arange(len(keys) + 1, dtype=np.int32) * BANDS)
+            keys, offsets = minhash_keys(found)
             owner = pa.array(found.owner)
             yield pa.RecordBatch.from_arrays(
                 [
@@ -144,7 +157,7 @@ def paragraph_keys(docs: DataFrame) -> DataFrame:
                     batch.column("text_key").take(owner),
                     pa.array(found.place.astype(np.int32)),
                     pa.array(found.exact.view(np.int64)),
-                    pa.ListArray.from_arrays(at, pa.array(keys.view(np.int64).ravel())),
+                    pa.ListArray.from_arrays(pa.array(offsets.astype(np.int32)), pa.array(keys.view(np.int64))),
                 ],
                 ["doc_id", "text_key", "place", "exact", "keys"],
             )

@@ -3,6 +3,7 @@
 import random
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -140,6 +141,26 @@ def test_passages_are_found_wherever_they_stand(spark, scratch):
     assert min(n for _, _, n in found[5:]) >= passages.MIN_PASSAGE and max(n for _, _, n in found[5:]) <= 61
 
 
+def test_near_copies_always_share_a_key():
+    rng = random.Random(5)
+    texts = []
+    for _ in range(1500):
+        text = words_of(rng, 16)
+        texts += [" ".join(text) + ".", " ".join([*text[:-1], "changed"]) + "."]
+    found = passages.paragraphs_of(pa.array(texts))
+    keys, offsets = passages.minhash_keys(found)
+    keys = [set(k.tolist()) for k in np.split(keys, offsets[1:-1])]
+    sets = [set(s.tolist()) for s in np.split(found.shingles, found.first_shingle[1:])]
+    holders = {}
+    for i, shingles in enumerate(sets):
+        for shingle in shingles:
+            holders.setdefault(shingle, []).append(i)
+    pairs = {(a, b) for held in holders.values() for a in held for b in held if a < b}
+    near = [(a, b) for a, b in pairs if 10 * len(sets[a] & sets[b]) >= 8 * len(sets[a] | sets[b]) and sets[a] != sets[b]]
+    assert len(near) > 100
+    assert all(keys[a] & keys[b] for a, b in near)
+
+
 @pytest.mark.parametrize("together", [4096, 5])
 def test_all_near_copies_in_a_bucket_are_linked(spark, monkeypatch, together):
     monkeypatch.setattr(passages, "BLOCK_PARAGRAPHS", together)
