@@ -5,6 +5,7 @@ import os
 import random
 import re
 import time
+import tracemalloc
 import zlib
 from functools import lru_cache
 
@@ -16,7 +17,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
-from ledgerlake.llm import bpe, main_text, packing, pieces, repetition, token_counts
+from ledgerlake.llm import bpe, main_text, packing, pieces, repetition, token_counts, words
 
 FOLDER = os.environ["TOKENIZER_DIR"]
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
@@ -37,6 +38,19 @@ def repeated_words(text):
     return len({k for at in windows.values() if len(at) > 1 for i in at for k in range(i, i + 8)})
 
 
+def test_a_large_batch_is_measured_in_little_memory():
+    rng = random.Random(1)
+    vocabulary = ["".join(rng.choices("abcdefgh", k=5)) for _ in range(2000)]
+    text = pa.array([" ".join(rng.choices(vocabulary, k=1000)) for _ in range(1000)])  # 6 MB
+    tracemalloc.start()
+    try:
+        for batch in words.slices([pa.record_batch([text], ["text"])]):
+            repetition.measure(batch.column("text"))
+        assert tracemalloc.get_traced_memory()[1] < 64 << 20
+    finally:
+        tracemalloc.stop()
+
+
 @settings(max_examples=200, deadline=None, derandomize=True)
 @given(st.lists(st.lists(st.sampled_from(["a ", "b ", "cé\n", "d\t"]), max_size=60).map("".join), min_size=1, max_size=4))
 def test_repeats_equal_brute_force(some):
