@@ -11,12 +11,15 @@ string or a nested object.  So the file is scanned twice:
 2. These summaries, one per block, tell in turn how every block really begins, and at which
    element.  Knowing that, each block cuts its own text into elements.
 
-No text is shuffled but the pieces of elements that hold several braces.  Spark's own parser reads
-the elements.
+An element that holds several braces may begin in one block and end in another.  Only if the file has
+such elements is it scanned once more, and their pieces are shuffled; no other text is.  Spark's own
+parser reads the elements.
 """
 
 from collections import Counter
 from collections.abc import Iterable, Iterator
+from itertools import groupby
+from operator import itemgetter
 from typing import NamedTuple
 
 import numpy as np
@@ -26,6 +29,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
+#: Elements, or what a block holds of one that is not ``whole`` in it; each lacks its last brace.
+FOUND = pa.schema([("position", pa.int64()), ("block", pa.int64()), ("whole", pa.bool_()), ("text", pa.string())])
+
+
 class State(NamedTuple):
     """Where a reader stands in the array."""
 
@@ -94,27 +101,44 @@ def read_large_array(spark: SparkSession, path: str) -> DataFrame:
     pieces = text.select("value", F.col("_metadata.file_block_start").alias("block"))
     starts = block_starts(pieces)
 
+    # These blocks begin within an element of an earlier one.
+    continuing = {block for block, state in starts.items() if state.inside or state.depth}
+
+    def rows(found: list[tuple]) -> pa.RecordBatch:
+        return pa.RecordBatch.from_pylist([dict(zip(FOUND.names, row, strict=True)) for row in found], FOUND)
+
     def cut(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        now: dict[int, State] = {}
-        turns: Counter = Counter()
-        for block, text in by_block(batches):
-            state = now.get(block, starts[block])
-            ends, opened, deeper = scan(text, state.inside)
-            depth = state.depth + np.cumsum(deeper)
-            complete = (ends == 0) & (depth == 0)
-            position = state.position + np.cumsum(complete) - complete
-            fresh = depth - deeper == 0  # outside all objects, so what it opens is an element
-            turn = turns[block] + np.arange(len(text))
-            now[block] = State(int(ends[-1]), int(depth[-1]), int(position[-1] + complete[-1]))
-            turns[block] += len(text)
-            used = pa.array(~fresh | (opened > 0))  # all but what follows the last element
-            arrays = [pa.array(position), pa.array(np.full(len(text), block)), pa.array(turn), pa.array(fresh & complete), text]
-            yield pa.RecordBatch.from_arrays(arrays, ["position", "block", "turn", "whole", "text"]).filter(used)
-
-    found = pieces.mapInArrow(cut, "position long, block long, turn long, whole boolean, text string")
-    parts = F.array_sort(F.collect_list(F.struct("block", "turn", "text")))
-    joined = found.where("not whole").groupBy("position").agg(F.array_join(parts.getField("text"), "}").alias("text"))
-    # Not a filter: Spark would merge it with a reader's own, and show that incomplete elements.
-    whole = found.select("position", F.explode(F.when(F.col("whole"), F.array("text"))).alias("text"))
-    both = whole.union(joined)
-    return both.select("position", F.concat(F.regexp_replace("text", r"\A[\s,\[]+", ""), F.lit("}")).alias("element"))
+        for block, texts in groupby(by_block(batches), key=itemgetter(0)):
+            state = starts[block]
+            continued = state.position if block in continuing else None
+            begun: list[str] = []  # the pieces so far of an element that holds several braces
+            for _, text in texts:
+                ends, opened, deeper = scan(text, state.inside)
+                depth = state.depth + np.cumsum(deeper)
+                complete = (ends == 0) & (depth == 0)
+                position = state.position + np.cumsum(complete) - complete
+                state = State(int(ends[-1]), int(depth[-1]), int(position[-1] + complete[-1]))
+                fresh = depth - deeper == 0  # outside all objects, so what it opens is an element
+                single = fresh & complete
+                n = int(single.sum())
+                arrays = [pa.array(position[single]), pa.array(np.full(n, block)), pa.array(np.full(n, True)), text.filter(pa.array(single))]
+                yield pa.RecordBatch.from_arrays(arrays, FOUND.names)
+                several = ~single & (~fresh | (opened > 0))  # leaves out what follows the last element
+                joined = []
+                for at, done, piece in zip(position[several].tolist(), complete[several], text.filter(pa.array(several)).to_pylist(), strict=True):
+                    begun.append(piece)
+                    if done:
+                        joined.append((at, block, at != continued, "}".join(begun)))
+                        begun = []
+                yield rows(joined)
+            if begun:
+                yield rows([(state.position, block, block == max(starts) and state.position != continued, "}".join(begun))])
+
+    found = pieces.mapInArrow(cut, "position long, block long, whole boolean, text string")
+    if continuing:
+        parts = F.array_sort(F.collect_list(F.struct("block", "text")))
+        joined = found.where("not whole").groupBy("position").agg(F.array_join(parts.getField("text"), "}").alias("text"))
+        # Not a filter: Spark would merge it with a reader's own, and show that incomplete elements.
+        whole = found.select("position", F.explode(F.when(F.col("whole"), F.array("text"))).alias("text"))
+        found = whole.union(joined)
+    return found.select("position", F.concat(F.regexp_replace("text", r"\A[\s,\[]+", ""), F.lit("}")).alias("element"))

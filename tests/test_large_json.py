@@ -42,6 +42,25 @@ def test_arrays_of_few_elements(spark, scratch, text):
     assert [r.element for r in read_large_array(spark, f"{scratch}/array.json").collect()] == ["{}"] * text.count("{")
 
 
+def test_elements_with_braces_in_one_block_take_no_further_scan(spark, scratch):
+    elements = [{"n": i, "text": "}" * (i % 3), "more": {"a": [{}]} if i % 2 else None} for i in range(30)]
+    with open(f"{scratch}/array.json", "w") as out:
+        json.dump(elements, out)
+    found = read_large_array(spark, f"{scratch}/array.json")
+    assert found._jdf.queryExecution().executedPlan().toString().count("Scan text") == 1
+    assert {r.position: json.loads(r.element) for r in found.collect()} == dict(enumerate(elements))
+
+
+@pytest.mark.parametrize("size", [1 << 27, 40])
+def test_an_element_cut_off_by_the_end_of_the_file_is_kept(spark, scratch, small_blocks, size):
+    # Made up for the test: a file that was not written to its end.
+    with open(f"{scratch}/array.json", "w") as out:
+        out.write('[{"n": 0}, {"n": 1, "more": {"a": "}"}, "text": "a long text }, that never ends')
+    small_blocks(size)
+    found = {r.position: r.element for r in read_large_array(spark, f"{scratch}/array.json").collect()}
+    assert found == {0: '{"n": 0}', 1: '{"n": 1, "more": {"a": "}"}, "text": "a long text }, that never ends}'}
+
+
 def test_history_is_cleaned_and_bad_elements_fail(spark, scratch):
     sale = {"seller_id": 1, "product_id": 2, "quantity": 2, "price": 1.5, "status": "Shipped", "date": "2025-07-01", "time": "10:00:00"}
     for name, last in (("good", {**sale, "coupon": "}"}), ("bad", {**sale, "quantity": "x"})):
