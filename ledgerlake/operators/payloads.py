Read each JSON value once for all its rules (payload_contract_check)

Symptom: Checking responses against the feed contract took 3318 s of task time per input GB, nearly all of it JVM CPU.
Evidence: Parsing was a small part. The plan repeated the lookup, type check and conversion of a field for every comparison in its rule, 19 conversions for eight fields.
Fix: The eight values are columns of their own, and the rules compare those.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1652 -> 556 s, shuffle 0.87 -> 0.87 GB, spill 0.00 -> 0.00 GB, read 0.41 -> 0.41 GB, longest task 121 -> 38 s, peak JVM execution memory of a task 0 -> 0 MB; at 6 GB of input CPU 8867 -> 2634 s, shuffle 5.24 -> 5.24 GB, spill 0.00 -> 0.00 GB, read 2.46 -> 2.46 GB, longest task 120 -> 43 s, peak JVM execution memory of a task 0 -> 0 MB; with hot keys, at 1 GB of input CPU 1674 -> 585 s, shuffle 0.87 -> 0.87 GB, spill 0.00 -> 0.00 GB, read 0.41 -> 0.41 GB, longest task 127 -> 40 s, peak JVM execution memory of a task 0 -> 0 MB.

@@ -167,14 +167,14 @@ def element_contract_check(payloads: DataFrame, contract: FeedContract = DEFAULT
     parsed = with_elements(payloads.where(F.col("http_status") == 200)).where(F.col("elements").isNotNull())
     exploded = parsed.select("payload_id", F.posexplode("elements").alias("position", "e"))
     e = F.col("e")
-    cols = {}
+    values = []
     for f in SALE_FIELDS:
         v = field_value(e, f)
         right_type = ~is_json_null(v) & has_kind(v, FIELD_KINDS[f])
-        cols[f] = F.when(right_type, typed_field(e, f))
-    return exploded.select(
-        "payload_id", F.col("position").cast("bigint").alias("position"), violations(contract, cols).alias("violations")
-    )
+        values.append(F.when(right_type, typed_field(e, f)).alias(f))
+    # Read before the rules, which name a value up to three times: Spark would read it for each.
+    read = exploded.select("payload_id", F.col("position").cast("bigint").alias("position"), *values)
+    return read.select("payload_id", "position", violations(contract).alias("violations"))
 
 
 def schema_drift(payloads: DataFrame, expected: list = SALE_FIELDS) -> DataFrame:

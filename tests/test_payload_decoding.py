@@ -7,6 +7,7 @@ import pytest
 from pyspark.errors import PySparkException
 
 from ledgerlake.operators import payloads as ops
+from ledgerlake.schemas import SALE_FIELDS
 
 ELEMENT = '{"seller_id": 7, "product_id": 12, "category": "Tools", "quantity": 2, "price": 20.25, "status": "Shipped", "date": "2025-07-01", "time": "09:05:00"}'
 OTHER = '{"seller_id": 8, "product_id": 13, "category": " Garden", "quantity": 1, "price": 20, "status": "Cancelled", "date": "2025-07-02", "time": "10:00:00"}'
@@ -97,6 +98,18 @@ def test_payload_summary_counts(spark):
     assert row.revenue == 40.5
 
 
+def test_values_are_read_once_for_all_their_rules(spark):
+    """Odd elements, and two responses with one id (made up)."""
+    body = '[null, {}, {"seller_id": 0, "price": "1", "status": null, "date": "2025-02-30", "time": "10:00:00"}]'
+    one = payload_frame(spark, {1: body, 2: "[]", 3: None})
+    found = ops.element_contract_check(one.union(one))
+    plan = found._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("try_variant_get(element_at(") == len(SALE_FIELDS)
+    odd = [f for f in SALE_FIELDS if f != "time"]
+    wanted = [(1, 0, SALE_FIELDS), (1, 1, SALE_FIELDS), (1, 2, odd)]
+    assert sorted((r.payload_id, r.position, r.violations) for r in found.collect()) == sorted(wanted * 2)
+
+
 def test_refetch_consistency_compares_elements_as_maps(spark):
     same = '[{"price": 20.0, "seller_id": 7}, {"seller_id": 8}]'
     reordered = '[ {"seller_id":8}, {"seller_id": 7, "price": 20} ]'
