@@ -80,6 +80,16 @@ def test_explode_payloads_fails_on_any_bad_body(spark):
             ops.explode_payloads(payload_frame(spark, {1: BODIES[1], bad: BODIES[bad]})).collect()
 
 
+def test_bodies_are_checked_once_before_they_are_exploded(spark):
+    once = payload_frame(spark, {1: BODIES[1], 3: BODIES[3], 11: '[{"price": null}, {}]'})
+    sales = ops.explode_payloads(once.union(once))
+    assert sales._jdf.queryExecution().optimizedPlan().toString().count("raise_error") == 1
+    assert sorted(r.payload_id for r in sales.collect()) == [1] * 4 + [11] * 4
+    for action in ("collect", "count"):
+        with pytest.raises(PySparkException, match="payload 6 is not"):
+            getattr(ops.explode_payloads(payload_frame(spark, {6: BODIES[6]})), action)()
+
+
 def test_element_contract_check_tags_only_the_bad_element(spark):
     out = {(r.payload_id, r.position): r.violations for r in ops.element_contract_check(payload_frame(spark, {8: BODIES[8]})).collect()}
     assert out[(8, 0)] == ["category"]
