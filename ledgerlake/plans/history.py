@@ -134,13 +134,14 @@ def catch_up(
 
     # Feeds send no id with an answer; this one spreads the bodies for parsing.
     landed = spark.read.schema(ANSWER_SCHEMA).parquet(f"{root}/landing").where(F.col("run") == run)
-    judged = classify_payloads(landed.withColumn("payload_id", F.xxhash64(*KEY))).persist()
+    reason = F.when(F.col("http_status").isNull(), "unreachable").otherwise(F.col("reason"))
+    # The landed bodies are not kept a second time beside what was parsed from them.
+    judged = classify_payloads(landed.withColumn("payload_id", F.xxhash64(*KEY)))
+    judged = judged.select(*KEY, "run", reason.alias("reason"), "elements").persist()
     try:
-        reason = F.when(F.col("http_status").isNull(), "unreachable").otherwise(F.col("reason"))
-        outcomes = judged.select(*KEY, "run", reason.alias("reason"))
-        outcomes.write.mode("append").parquet(f"{root}/outcomes")
+        judged.drop("elements").write.mode("append").parquet(f"{root}/outcomes")
         written = spark.read.schema(OUTCOME_SCHEMA).parquet(f"{root}/outcomes").where(F.col("run") == run)
-        usable = judged.where(F.col("http_status").isNotNull() & F.col("reason").isNull())
+        usable = judged.where(F.col("reason").isNull())
         sales = clean_sales(explode_sales(usable, keep=tuple(KEY)), keep=tuple(KEY))
         add_load(sales, written.where(F.col("reason").isNull()).select(*KEY), f"{root}/sales")
     finally:

@@ -2,6 +2,7 @@
 
 import datetime as dt
 import json
+import re
 import sys
 
 import pytest
@@ -59,6 +60,27 @@ def test_missing_days_are_requested_until_they_load(spark, scratch):
     assert history.still_missing(spark, scratch).isEmpty()
 
 
+def test_answers_are_parsed_without_a_second_copy_of_their_bodies(spark, scratch, monkeypatch):
+    """Four feeds (made up): one sells, one has no sales, one fails and one can't be reached."""
+    explode, plans = history.explode_sales, []
+
+    def seen(usable, **options):
+        plans.append(usable._jdf.queryExecution().optimizedPlan().toString())
+        return explode(usable, **options)
+
+    monkeypatch.setattr(history, "explode_sales", seen)
+    day, url = dt.date(2025, 7, 1), "http://{}.invalid/data"
+    feeds = spark.createDataFrame([(n, url.format(n), True) for n in (1, 2, 3, 4)], "feed_id long, url string, active boolean")
+    batches = spark.createDataFrame([(n, day) for n in (1, 2, 3, 4, 4)], "feed_id long, batch_date date")
+    bodies = {1: (200, json.dumps([test_pipeline.sale("Shipped")]), 1), 2: (200, "[]", 2), 3: (200, "", 3)}
+    answers = {f"{url.format(n)}?date={day}": answer for n, answer in bodies.items()}
+    history.catch_up(spark, feeds, batches, scratch, handlers=(test_pipeline.Service(answers),))
+    cached = re.search(r"InMemoryRelation \[([^\]]*)\]", plans[0])[1]
+    assert "elements" in cached and "body" not in cached
+    assert [r.feed_id for r in history.read_caught_up(spark, scratch).collect()] == [1]
+    assert rows_of(history.still_missing(spark, scratch)) == [(3, day, "empty"), (4, day, "unreachable")]
+
+
 @pytest.mark.parametrize("dataset", ["sf0.001", "odd"])
 def test_a_stopped_database_load_can_be_run_again(spark, scratch, monkeypatch, dataset):
     folder = data_dir(dataset)
